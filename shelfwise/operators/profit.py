@@ -68,9 +68,11 @@ def trimmed_profit_rate(rates: DataFrame, trim_above: int = 5000) -> DataFrame:
     total = rates.select(F.count(F.lit(1))).scalar()
     w = Window.partitionBy("sku_id")
     up = Window.partitionBy("sku_id").orderBy(F.col("rate").asc())
-    down = Window.partitionBy("sku_id").orderBy(F.col("rate").desc())
+    # One ordering numbers the rows from both ends, so among equal rates no
+    # row can count as both a lowest and a highest one.
     r = (rates.withColumn("_n", F.count(F.lit(1)).over(w))
-         .withColumn("_lo", F.row_number().over(up)).withColumn("_hi", F.row_number().over(down)))
+         .withColumn("_lo", F.row_number().over(up)))
+    r = r.withColumn("_hi", F.col("_n") - F.col("_lo") + 1)
     n = F.col("_n")
     drop_lo = F.when(n <= 4, 0).when(n <= 12, 1).otherwise(3)
     drop_hi = F.when(n <= 4, 0).when(n <= 12, 1).otherwise(2)

@@ -35,8 +35,11 @@ def ordered_running_total(df: DataFrame, partition_cols: list[str], order_col: s
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = d.groupBy(*parts).agg(F.percentile_approx("_o", probs, accuracy).alias("_bounds"))
     d = d.join(bounds, parts, "inner")
-    # Bucket 0 holds the largest values; equal values always share a bucket.
-    d = d.withColumn("_b", F.size(F.filter("_bounds", lambda b: b > F.col("_o")))).drop("_bounds")
+    # Bucket 0 holds the largest values; equal values always share a bucket
+    # and NULLs sort last, after every value.
+    bucket = F.when(F.col("_o").isNull(), F.lit(n_buckets)).otherwise(
+        F.size(F.filter("_bounds", lambda b: b > F.col("_o"))))
+    d = d.withColumn("_b", bucket).drop("_bounds")
 
     stats = d.groupBy(*parts, "_b").agg(
         F.sum("_v").alias("_bsum"), F.count(F.lit(1)).alias("_bcnt"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import normalise_value, unit_hash
 from shelfwise.operators import features as fe
+from shelfwise.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -151,6 +152,7 @@ def model_features(inp: FeatureInputs) -> tuple[DataFrame, list[str]]:
     # checkpoint (in the session's shared checkpoint folder) stores it once
     # and cuts the long lineage, so retries after a lost executor re-read
     # files instead of recomputing the whole feature plan.
+    ensure_checkpoint_dir(assembled.sparkSession)
     return assembled.checkpoint(eager=True), feature_cols
 
 

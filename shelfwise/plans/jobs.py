@@ -26,6 +26,8 @@ from shelfwise.operators import views as cs
 from shelfwise.plans.run import Run
 from shelfwise.sources.partitions import publish_partitions, read_published
 from shelfwise.sources.storage import job_folder
+from shelfwise.sources.tables import SCHEMAS, table_path
+from shelfwise.streaming import jobs as st
 
 log = logging.getLogger(__name__)
 
@@ -637,3 +639,24 @@ def selection_table(spark, tables_dir, seed: int = 101):
     predicted = pred.filter(F.col("source") == "predicted")
     rates = ut.candidate_profit_rates(universe, pm.observed_profit_rate(r.table("profit_ledger"), r.start, r.end))
     return ut.selection_table(universe, summary, values, observed, predicted, rates, r.start)
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_daily_sku_sales(spark, tables_dir, late_days: int = 7):
+    """Daily per-SKU sales kept current from the order-line stream (lines up to a week late).
+
+    Progress lives in a checkpoint in the job's shared folder; a rerun only
+    processes files that arrived since and returns the same table.
+    """
+    base = job_folder(spark, "streaming_daily_sku_sales", tables_dir)
+    return st.run_daily_sku_sales(spark, table_path(tables_dir, "order_lines"), SCHEMAS["order_lines"],
+                                  f"{base}/batches", f"{base}/checkpoint", late_days)
+
+
+def streaming_view_pair_counts(spark, tables_dir, late_days: int = 2):
+    """Co-view pair counts per category kept current from the page-view stream."""
+    r = _run(spark, tables_dir)
+    base = job_folder(spark, "streaming_view_pair_counts", tables_dir)
+    return st.run_view_pair_counts(spark, table_path(tables_dir, "page_views"), SCHEMAS["page_views"],
+                                   r.table("skus"), r.end, f"{base}/batches", f"{base}/checkpoint", late_days)

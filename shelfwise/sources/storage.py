@@ -36,3 +36,15 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/shelfwise/{job}/{tag}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared folder; returns that folder.
+
+    ``spark.checkpoint.dir`` is only read when the context starts, so a
+    folder set on a running session is passed to the context here.
+    """
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root

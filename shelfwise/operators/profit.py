@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import normalise_value, unit_hash
 from shelfwise.operators import features as fe
-from shelfwise.sources.storage import ensure_checkpoint_dir
+from shelfwise.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -127,12 +127,14 @@ def model_features(inp: FeatureInputs) -> tuple[DataFrame, list[str]]:
     attribute names.  Attribute names are pivoted only here, over the
     (small, discovered) set of names.
     """
-    attrs = fe.canonical_brands(inp.attributes, inp.brand_map, inp.end)
-    cats = fe.sku_category(inp.skus, inp.candidates, inp.end)
+    # The canonical attributes and SKU categories feed every later step;
+    # they are materialized once rather than recomputed for each.
+    attrs = materialize(fe.canonical_brands(inp.attributes, inp.brand_map, inp.end))
+    cats = materialize(fe.sku_category(inp.skus, inp.candidates, inp.end))
     dense = fe.dense_products(attrs, cats).select("cid3", "sku_id")
     dense_attrs = attrs.join(dense.select("sku_id"), "sku_id", "left_semi")
     imputed = fe.impute_attributes(dense_attrs, cats.join(dense.select("sku_id"), "sku_id", "left_semi"))
-    values = imputed.withColumn("value", normalise_value(F.col("value")))
+    values = materialize(imputed.withColumn("value", normalise_value(F.col("value"))))
     codes = fe.attribute_codes(values)
     coded = values.join(codes, ["cid3", "attr_name", "value"], "inner")
     names = sorted(r[0] for r in attrs.select("attr_name").distinct().collect())
@@ -152,8 +154,7 @@ def model_features(inp: FeatureInputs) -> tuple[DataFrame, list[str]]:
     # checkpoint (in the session's shared checkpoint folder) stores it once
     # and cuts the long lineage, so retries after a lost executor re-read
     # files instead of recomputing the whole feature plan.
-    ensure_checkpoint_dir(assembled.sparkSession)
-    return assembled.checkpoint(eager=True), feature_cols
+    return materialize(assembled), feature_cols
 
 
 # ------------------------------------------------------------------ fitting

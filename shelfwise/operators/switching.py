@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import money, money_sum
 from shelfwise.operators.catalogue import filter_channel, sku_brand_map
 from shelfwise.operators.ranking import ordered_running_total
+from shelfwise.sources.storage import materialize
 
 BASKET_KEY = ["cid3", "user_id", "basket_day"]
 
@@ -113,6 +114,29 @@ def basket_items(lines: DataFrame) -> DataFrame:
             .agg(F.sum("qty").alias("units"), money_sum("gross").alias("gross")))
 
 
+def basket_table(lines: DataFrame) -> DataFrame:
+    """One row per basket: its items with their gross, its total, its parent orders, its number and the next basket.
+
+    The item list of a basket is bounded by what one user buys in one
+    category on one day, and the ``lead`` window runs over one user's
+    baskets in one category, at most one per day of the window.  Every
+    switching measure is derived from this one table, so the order lines
+    are read and aggregated once.
+    """
+    items = (lines.withColumn("basket_day", F.to_date("order_ts"))
+             .groupBy(*BASKET_KEY, "item_id").agg(F.sum(money("gross")).alias("_g"),
+                                                  F.collect_set("parent_order_id").alias("_p")))
+    baskets = items.groupBy(*BASKET_KEY).agg(
+        F.collect_list(F.struct(F.col("item_id"), F.col("_g").cast("double").alias("gross"))).alias("items"),
+        F.sum("_g").cast("double").alias("basket_gross"),
+        F.array_distinct(F.flatten(F.collect_list("_p"))).alias("parents"))
+    w = Window.partitionBy("cid3", "user_id").orderBy("basket_day")
+    return (baskets.withColumn("basket_no", F.row_number().over(w).cast("long"))
+            .withColumn("next_day", F.lead("basket_day").over(w))
+            .withColumn("next_items", F.lead("items").over(w))
+            .withColumn("next_gross", F.lead("basket_gross").over(w)))
+
+
 def sequence_baskets(items: DataFrame) -> DataFrame:
     """One row per basket with its total, its number in the user's order and the next basket's day."""
     baskets = items.groupBy(*BASKET_KEY).agg(F.sum(money("gross")).cast("double").alias("basket_gross"))
@@ -123,30 +147,37 @@ def sequence_baskets(items: DataFrame) -> DataFrame:
 
 def user_baskets(items: DataFrame, baskets: DataFrame) -> DataFrame:
     """Items of each basket with its number and total."""
-    return items.join(baskets, BASKET_KEY, "inner").select(
+    return items.join(baskets.select(*BASKET_KEY, "basket_no", "basket_gross"), BASKET_KEY, "inner").select(
         "cid3", "user_id", "basket_no", F.col("item_id").alias("sku_id"), "basket_day",
         "units", "gross", "basket_gross")
 
 
+def basket_item_rows(baskets: DataFrame) -> DataFrame:
+    """The basket table exploded back to one row per basket and item."""
+    e = baskets.select(*BASKET_KEY, "basket_no", "basket_gross", F.explode("items").alias("_i"))
+    return e.select(*BASKET_KEY, "basket_no", "basket_gross", F.col("_i.item_id").alias("item_id"),
+                    F.col("_i.gross").alias("gross"))
+
+
 # -------------------------------------------------------------------- flows
 
-def spend_flows(items: DataFrame, baskets: DataFrame) -> DataFrame:
+def spend_flows(baskets: DataFrame) -> DataFrame:
     """Raw flow and amounts per ``(cid3, src, dst)`` over consecutive baskets.
 
-    Returns ``flow``, ``src_amount`` (sum of ``a``) and ``dst_amount`` (sum
-    of ``b``); ``src = dst`` is included.
+    Each basket's items are crossed with the next basket's items (both
+    lists belong to one user and are bounded), then summed per pair with a
+    partial aggregate before the shuffle.  Returns ``flow``,
+    ``src_amount`` (sum of ``a``) and ``dst_amount`` (sum of ``b``);
+    ``src = dst`` is included.
     """
-    ib = items.join(baskets.select(*BASKET_KEY, "basket_gross", "next_day"), BASKET_KEY, "inner")
-    cur = ib.filter(F.col("next_day").isNotNull()).select(
-        "cid3", "user_id", F.col("next_day").alias("basket_day"),
-        F.col("item_id").alias("src"), F.col("gross").alias("a"), F.col("basket_gross").alias("a_total"))
-    nxt = ib.select(*BASKET_KEY, F.col("item_id").alias("dst"), F.col("gross").alias("b"),
-                    F.col("basket_gross").alias("b_total"))
-    pairs = cur.join(nxt, BASKET_KEY, "inner")
-    a, b, ta, tb = F.col("a"), F.col("b"), F.col("a_total"), F.col("b_total")
-    contrib = (a / ta) * (b / tb) * (ta + tb)
-    return pairs.groupBy("cid3", "src", "dst").agg(
-        F.sum(contrib).alias("flow"), F.sum("a").alias("src_amount"), F.sum("b").alias("dst_amount"))
+    b = baskets.filter(F.col("next_items").isNotNull()).select(
+        "cid3", F.explode("items").alias("_s"), "next_items", "basket_gross", "next_gross")
+    b = b.select("cid3", "_s", F.explode("next_items").alias("_d"), "basket_gross", "next_gross")
+    a, bb = F.col("_s.gross"), F.col("_d.gross")
+    ta, tb = F.col("basket_gross"), F.col("next_gross")
+    contrib = (a / ta) * (bb / tb) * (ta + tb)
+    return b.groupBy("cid3", F.col("_s.item_id").alias("src"), F.col("_d.item_id").alias("dst")).agg(
+        F.sum(contrib).alias("flow"), F.sum(a).alias("src_amount"), F.sum(bb).alias("dst_amount"))
 
 
 def switching_scope(flows: DataFrame, eligible: DataFrame | None = None,
@@ -163,31 +194,48 @@ def _in_scope(df: DataFrame, scope: DataFrame, col: str) -> DataFrame:
     return df.join(s, ["cid3", col], "left_semi")
 
 
-def normalise_flows(flows: DataFrame, scope: DataFrame, flow_col: str = "flow") -> DataFrame:
-    """Keep pairs with both ends in scope and positive flow; add the source total and probability.
+def normalise_flows(flows: DataFrame, eligible: DataFrame | None = None, flow_col: str = "flow") -> DataFrame:
+    """Keep in-scope pairs with positive flow; add the source total and probability.
 
-    The per-source total is a window over one source's destinations, which
-    are bounded by the number of items in a category.
+    An item is in scope if it receives positive raw ``flow`` as a
+    destination from any source (and is eligible, when ``eligible`` with
+    ``cid3``, ``item_id`` is given).  Each flow row is keyed by its source
+    and each positive flow also emits a marker keyed by its destination,
+    so one window over ``(cid3, item)`` tells whether the source is in
+    scope and totals its kept flows: ``flows`` is read once.  The window
+    holds one item's destinations, bounded by the items of a category.
     """
-    kept = _in_scope(_in_scope(flows, scope, "src"), scope, "dst").filter(F.col(flow_col) > 0)
-    w = Window.partitionBy("cid3", "src")
-    return (kept.withColumn("src_total", F.sum(flow_col).over(w))
-            .withColumn("switching_prob", F.col(flow_col) / F.col("src_total")))
+    f = flows
+    if eligible is not None:
+        el = eligible.select("cid3", "item_id").distinct().withColumn("_ok", F.lit(True))
+        f = (f.join(el.select("cid3", F.col("item_id").alias("src"), F.col("_ok").alias("_src_ok")), ["cid3", "src"], "left")
+              .join(el.select("cid3", F.col("item_id").alias("dst"), F.col("_ok").alias("_dst_ok")), ["cid3", "dst"], "left"))
+    else:
+        f = f.withColumn("_src_ok", F.lit(True)).withColumn("_dst_ok", F.lit(True))
+    roles = F.when(F.col("flow") > 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    t = f.withColumn("_role", F.explode(roles))
+    t = t.withColumn("_key", F.when(F.col("_role") == 0, F.col("src")).otherwise(F.col("dst")))
+    w = Window.partitionBy("cid3", "_key")
+    marker = (F.col("_role") == 1) & F.coalesce(F.col("_dst_ok"), F.lit(False))
+    keep = ((F.col("_role") == 0) & (F.col(flow_col) > 0) & (F.col("flow") > 0)
+            & F.coalesce(F.col("_src_ok"), F.lit(False)) & F.coalesce(F.col("_dst_ok"), F.lit(False)))
+    t = (t.withColumn("_in", F.max(marker.cast("int")).over(w))
+          .withColumn("_keep", keep & (F.col("_in") == 1)))
+    t = t.withColumn("src_total", F.sum(F.when(F.col("_keep"), F.col(flow_col))).over(w))
+    out = t.filter("_keep").withColumn("switching_prob", F.col(flow_col) / F.col("src_total"))
+    return out.drop("_role", "_key", "_in", "_keep", "_src_ok", "_dst_ok")
 
 
 def unadjusted_switching(lines: DataFrame, id_name: str = "sku") -> DataFrame:
     """Switching probabilities before any adjustment, from lines carrying ``item_id``."""
-    items = basket_items(lines)
-    baskets = sequence_baskets(items)
-    flows = spend_flows(items, baskets)
-    out = normalise_flows(flows, switching_scope(flows))
+    out = normalise_flows(spend_flows(basket_table(lines)))
     return out.select("cid3", F.col("src").alias(f"src_{id_name}_id"), F.col("dst").alias(f"dst_{id_name}_id"),
                       "flow", "switching_prob")
 
 
 # -------------------------------------------------------------- adjustments
 
-def shopper_concentration(items: DataFrame, scope: DataFrame) -> DataFrame:
+def shopper_concentration(baskets: DataFrame, scope: DataFrame) -> DataFrame:
     """Theil index of each user's in-scope spend and the complementarity weight.
 
     With ``n`` in-scope items in the category, ``mu = sum(x) / n`` and
@@ -197,8 +245,8 @@ def shopper_concentration(items: DataFrame, scope: DataFrame) -> DataFrame:
     no row.
     """
     n = scope.groupBy("cid3").agg(F.count(F.lit(1)).alias("n_items"))
-    ux = (_in_scope(items, scope, "item_id").groupBy("cid3", "user_id", "item_id")
-          .agg(F.sum(money("gross")).cast("double").alias("x")))
+    rows = _in_scope(basket_item_rows(baskets), scope, "item_id")
+    ux = rows.groupBy("cid3", "user_id", "item_id").agg(F.sum(money("gross")).cast("double").alias("x"))
     per = ux.groupBy("cid3", "user_id").agg(F.sum("x").alias("s_x"), F.sum(F.col("x") * F.log("x")).alias("s_xlnx"))
     per = per.join(n, "cid3", "inner").filter(F.col("n_items") > 1)
     nn = F.col("n_items").cast("double")
@@ -210,16 +258,18 @@ def shopper_concentration(items: DataFrame, scope: DataFrame) -> DataFrame:
     return out.select("cid3", "user_id", "n_items", "theil", "comp")
 
 
-def basket_pairs(items: DataFrame, baskets: DataFrame) -> DataFrame:
+def basket_pairs(baskets: DataFrame) -> DataFrame:
     """Ordered pairs of different items sharing a basket, with both amounts and the basket total.
 
     Cost is quadratic in basket size, which is bounded by what one user
-    buys in one category on one day.
+    buys in one category on one day; single-item baskets give no pair.
     """
-    ib = items.join(baskets.select(*BASKET_KEY, "basket_gross"), BASKET_KEY, "inner")
-    left = ib.select(*BASKET_KEY, F.col("item_id").alias("src"), F.col("gross").alias("a"), "basket_gross")
-    right = ib.select(*BASKET_KEY, F.col("item_id").alias("dst"), F.col("gross").alias("b"))
-    return left.join(right, BASKET_KEY, "inner").filter(F.col("src") != F.col("dst"))
+    b = baskets.filter(F.size("items") > 1).select(
+        *BASKET_KEY, "basket_gross", F.explode("items").alias("_s"), "items")
+    b = b.select(*BASKET_KEY, "basket_gross", "_s", F.explode("items").alias("_d"))
+    return b.filter(F.col("_s.item_id") != F.col("_d.item_id")).select(
+        *BASKET_KEY, F.col("_s.item_id").alias("src"), F.col("_s.gross").alias("a"),
+        F.col("_d.item_id").alias("dst"), F.col("_d.gross").alias("b"), "basket_gross")
 
 
 def entropy_ratio(pairs: DataFrame, concentration: DataFrame, scope: DataFrame) -> DataFrame:
@@ -234,15 +284,16 @@ def entropy_ratio(pairs: DataFrame, concentration: DataFrame, scope: DataFrame)
         (F.sum(w * F.col("comp")) / F.sum(F.col("a") + F.col("b"))).alias("cr"))
 
 
-def basket_lift(items: DataFrame, pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def basket_lift(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Lift of two items sharing a basket and the damping ``ci`` derived from it.
 
     ``lift = n_ab N / (n_a n_b)`` with basket counts and ``N`` the distinct
     parent orders of the category; ``ci = min(0, (1 - lift^2) / (1 + lift^2))``.
     """
-    na = items.groupBy("cid3", "item_id").agg(F.count(F.lit(1)).alias("n_a"))
+    na = basket_item_rows(baskets).groupBy("cid3", "item_id").agg(F.count(F.lit(1)).alias("n_a"))
     nab = pairs.groupBy("cid3", "src", "dst").agg(F.count(F.lit(1)).alias("n_ab"))
-    big_n = lines.groupBy("cid3").agg(F.countDistinct("parent_order_id").alias("n_orders"))
+    big_n = (baskets.select("cid3", F.explode("parents").alias("parent_order_id")).distinct()
+             .groupBy("cid3").agg(F.count(F.lit(1)).alias("n_orders")))
     j = (nab.join(na.select("cid3", F.col("item_id").alias("src"), F.col("n_a").alias("n_src")), ["cid3", "src"])
          .join(na.select("cid3", F.col("item_id").alias("dst"), F.col("n_a").alias("n_dst")), ["cid3", "dst"])
          .join(big_n, "cid3"))
@@ -252,38 +303,47 @@ def basket_lift(items: DataFrame, pairs: DataFrame, lines: DataFrame) -> DataFra
     return j.withColumn("ci", ci).select("cid3", "src", "dst", "n_ab", "lift", "ci")
 
 
-def order_switching(lines: DataFrame, start, eligible: DataFrame | None = None,
+def order_switching(lines: DataFrame, start, min_sales: float | None = None, min_weeks: int | None = None,
                     adjust_entropy: bool = True, adjust_lift: bool = True,
                     scope_label: str | None = None) -> DataFrame:
     """The published switching matrix with both adjustments, as a detail table.
 
-    ``lines`` carry ``item_id``.  ``eligible`` (``cid3``, ``sku_id``-like
-    ``item_id``) restricts the switching scope; items outside it stay in
-    baskets and basket totals.  Columns: destination, source, both
-    amounts, raw flow, ``cr``, entropy-adjusted flow, ``ci``, final flow,
-    source total, probability, category and model.
+    ``lines`` carry ``item_id``.  With ``min_sales`` or ``min_weeks`` the
+    switching scope is restricted to eligible items (see
+    :func:`eligible_items`); items outside it stay in baskets and basket
+    totals.  Everything is derived from one basket table.  Columns:
+    destination, source, both amounts, raw flow, ``cr``, entropy-adjusted
+    flow, ``ci``, final flow, source total, probability, category and model.
     """
-    items = basket_items(lines)
-    baskets = sequence_baskets(items)
-    flows = spend_flows(items, baskets)
+    # Flows, within-basket pairs, concentration, lift and eligibility all
+    # read the basket table; a reliable checkpoint (shared folder) stores it
+    # once instead of re-reading and re-aggregating the order lines for
+    # each of them, and retries after a lost executor re-read its files.
+    baskets = materialize(basket_table(lines))
+    flows = spend_flows(baskets)
+    eligible = None
+    if min_sales is not None or min_weeks is not None:
+        rows = basket_item_rows(baskets).withColumnRenamed("basket_day", "order_ts")
+        eligible = eligible_items(rows, start, min_sales or 0.0, min_weeks or 1, item_col="item_id")
     scope = switching_scope(flows, eligible, item_col="item_id")
-    pairs = basket_pairs(items, baskets)
+    pairs = basket_pairs(baskets)
     out = flows
     if adjust_entropy:
-        conc = shopper_concentration(items, scope)
+        conc = shopper_concentration(baskets, scope)
         out = out.join(entropy_ratio(pairs, conc, scope), ["cid3", "src", "dst"], "left")
     else:
         out = out.withColumn("cr", F.lit(None).cast("double"))
     out = out.withColumn("cr", F.coalesce("cr", F.lit(0.0)))
     out = out.withColumn("entropy_flow", F.col("flow") * (1 + F.col("cr")))
     if adjust_lift:
-        out = out.join(basket_lift(items, pairs, lines).select("cid3", "src", "dst", "ci"),
+        out = out.join(basket_lift(baskets, pairs).select("cid3", "src", "dst", "ci"),
                        ["cid3", "src", "dst"], "left")
     else:
         out = out.withColumn("ci", F.lit(None).cast("double"))
     out = out.withColumn("ci", F.coalesce("ci", F.lit(0.0)))
     out = out.withColumn("final_flow", F.col("entropy_flow") * (1 + F.col("ci")))
-    out = normalise_flows(out, scope, "final_flow")
+    el = None if eligible is None else eligible.select("cid3", "item_id")
+    out = normalise_flows(out, el, "final_flow")
     return out.select(
         F.col("dst").alias("dst_item_id"), F.col("src").alias("src_item_id"),
         "src_amount", "dst_amount", F.col("flow").alias("raw_flow"), "cr", "entropy_flow", "ci",

@@ -25,7 +25,7 @@ from shelfwise.operators import switching as sw
 from shelfwise.operators import views as cs
 from shelfwise.plans.run import Run
 from shelfwise.sources.partitions import publish_partitions, read_published
-from shelfwise.sources.storage import job_folder
+from shelfwise.sources.storage import job_folder, materialize
 from shelfwise.sources.tables import SCHEMAS, table_path
 from shelfwise.streaming import jobs as st
 
@@ -161,9 +161,7 @@ def user_baskets(spark, tables_dir):
 
 def _sku_parts(r: Run, non_promo: bool = False):
     lines = sw.with_item(_switch_lines(r, non_promo))
-    items = sw.basket_items(lines)
-    baskets = sw.sequence_baskets(items)
-    return lines, items, baskets
+    return lines, sw.basket_table(lines)
 
 
 def sku_switching_unadjusted(spark, tables_dir):
@@ -193,24 +191,24 @@ def brand_switching_unadjusted(spark, tables_dir):
 
 def shopper_theil_index(spark, tables_dir):
     """Concentration of each shopper's in-scope spend and the complementarity weight."""
-    _, items, baskets = _sku_parts(_run(spark, tables_dir))
-    scope = sw.switching_scope(sw.spend_flows(items, baskets))
-    return sw.shopper_concentration(items, scope)
+    _, baskets = _sku_parts(_run(spark, tables_dir))
+    scope = sw.switching_scope(sw.spend_flows(baskets))
+    return sw.shopper_concentration(baskets, scope)
 
 
 def pair_entropy_ratio(spark, tables_dir):
     """Complementarity rate of in-scope SKU pairs bought together."""
-    _, items, baskets = _sku_parts(_run(spark, tables_dir))
-    scope = sw.switching_scope(sw.spend_flows(items, baskets))
-    conc = sw.shopper_concentration(items, scope)
-    out = sw.entropy_ratio(sw.basket_pairs(items, baskets), conc, scope)
+    _, baskets = _sku_parts(_run(spark, tables_dir))
+    scope = sw.switching_scope(sw.spend_flows(baskets))
+    conc = sw.shopper_concentration(baskets, scope)
+    out = sw.entropy_ratio(sw.basket_pairs(baskets), conc, scope)
     return out.select("cid3", F.col("src").alias("src_sku_id"), F.col("dst").alias("dst_sku_id"), "cr")
 
 
 def basket_pair_lift(spark, tables_dir):
     """Lift of SKU pairs sharing a basket and the damping derived from it."""
-    lines, items, baskets = _sku_parts(_run(spark, tables_dir))
-    out = sw.basket_lift(items, sw.basket_pairs(items, baskets), lines)
+    _, baskets = _sku_parts(_run(spark, tables_dir))
+    out = sw.basket_lift(baskets, sw.basket_pairs(baskets))
     return out.select("cid3", F.col("src").alias("src_sku_id"), F.col("dst").alias("dst_sku_id"),
                       "n_ab", "lift", "ci")
 
@@ -221,8 +219,7 @@ def _order_switching(r: Run, grain: str, min_weeks: int = 1) -> DataFrame:
         lines = sw.with_item(lines)
     else:
         lines = sw.brand_items(lines, r.table("sku_attributes"), r.table("brands"))
-    eligible = sw.eligible_items(lines, r.start, 0.0, min_weeks, item_col="item_id")
-    return sw.order_switching(lines, r.start, eligible)
+    return sw.order_switching(lines, r.start, min_sales=0.0, min_weeks=min_weeks)
 
 
 def order_switching_sku(spark, tables_dir, min_weeks: int = 1):
@@ -344,11 +341,16 @@ def approx_core_customers(spark, tables_dir, core_share: float = 0.8):
 
 
 def _halo_parts(r: Run):
-    lines = _halo_lines(r)
+    """Lines, core users, affinity, segments and segment sales of a halo run.
+
+    Each is read by several later steps, so the multi-use ones are
+    materialized once in the shared checkpoint folder.
+    """
+    lines = materialize(_halo_lines(r))
     core = ha.core_customers(lines)
-    aff = ha.category_affinity(lines, core)
-    seg = ha.customer_segments(aff)
-    sales = ha.segment_sales(lines, seg)
+    aff = materialize(ha.category_affinity(lines, core))
+    seg = materialize(ha.customer_segments(aff))
+    sales = materialize(ha.segment_sales(lines, seg))
     return lines, core, aff, seg, sales
 
 

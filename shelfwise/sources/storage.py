@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +49,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df):
+    """Store ``df`` once as a reliable checkpoint in the shared folder and cut its lineage.
+
+    Used for intermediates that several later steps read: they are
+    computed once instead of once per reader, and a lost executor's share
+    is re-read from the checkpoint files rather than recomputed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # Writing a checkpoint recomputes its input unless the input is cached,
+    # so the rows are cached for the duration of the write only.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

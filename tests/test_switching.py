@@ -46,9 +46,9 @@ def test_worked_example_order_switching(spark):
 
 def test_theil_and_comp(spark):
     lines = example_lines(spark)
-    items = sw.basket_items(lines)
-    scope = sw.switching_scope(sw.spend_flows(items, sw.sequence_baskets(items)))
-    got = {r["user_id"]: (r["theil"], r["comp"]) for r in sw.shopper_concentration(items, scope).collect()}
+    baskets = sw.basket_table(lines)
+    scope = sw.switching_scope(sw.spend_flows(baskets))
+    got = {r["user_id"]: (r["theil"], r["comp"]) for r in sw.shopper_concentration(baskets, scope).collect()}
     assert got[1] == pytest.approx((0.589882, -0.348272), abs=1e-6)
     assert got[2] == pytest.approx((0.488140, 0.047411), abs=1e-6)
     assert got[3] == pytest.approx((0.330408, 0.608377), abs=1e-6)
@@ -60,8 +60,7 @@ def test_unadjusted_probabilities_sum_to_one_and_raw_flow_sums(spark):
     sums = out.groupBy("cid3", "src_sku_id").agg(F.sum("switching_prob").alias("s")).collect()
     assert all(r["s"] == pytest.approx(1.0) for r in sums)
     # One transition's raw flows sum to A + B: u2 moves 10 -> 30.
-    items = sw.basket_items(lines.filter("user_id = 2"))
-    flows = sw.spend_flows(items, sw.sequence_baskets(items))
+    flows = sw.spend_flows(sw.basket_table(lines.filter("user_id = 2")))
     assert flows.agg(F.sum("flow")).first()[0] == pytest.approx(40.0)
 
 
@@ -82,9 +81,8 @@ def test_selling_weeks_count_from_start(spark):
 
 def test_lift_matches_definition(spark):
     lines = example_lines(spark)
-    items = sw.basket_items(lines)
-    baskets = sw.sequence_baskets(items)
-    lift = sw.basket_lift(items, sw.basket_pairs(items, baskets), lines)
+    baskets = sw.basket_table(lines)
+    lift = sw.basket_lift(baskets, sw.basket_pairs(baskets))
     got = {(r["src"], r["dst"]): (r["n_ab"], r["lift"], r["ci"]) for r in lift.collect()}
     assert got[(A, B)] == pytest.approx((2, 7 * 2 / 12, -0.152941), abs=1e-6)
     assert got[(A, B)] == got[(B, A)]

@@ -102,9 +102,10 @@ def approx_core_customers(halo_lines: DataFrame, core_share: float = 0.8, n_buck
         "core", F.when(F.col("_hi") <= core_share, F.lit(True))
         .when(F.col("_lo") > core_share, F.lit(False))
         .otherwise(F.col("_s0") <= core_share))
-    hard = d.filter(~decided)
-    w = Window.partitionBy("cover_id", "_b").orderBy(F.col("_o").desc(), F.col("user_id").asc())
-    running = F.col("_off") + F.sum("T").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    # Straddling buckets are ordered exactly, split again if one holds a
+    # large group of equal spend.
+    hard = ordered_running_total(d.filter(~decided).drop("_o"), ["cover_id", "_b"], "T", ["user_id"], "T")
+    running = F.col("_off") + F.col("_running")
     hard = hard.withColumn("core", F.try_divide(running.cast("double"), peak) <= core_share)
     cols = ["cover_id", "user_id", F.col("T").cast("double").alias("total_net"), "core"]
     return easy.select(*cols).unionByName(hard.select(*cols))

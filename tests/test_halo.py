@@ -35,6 +35,27 @@ def test_bucketed_order_statistics_equal_plain_windows(spark):
         assert a[k] == pytest.approx(b[k])
 
 
+def test_heavy_ties_and_nulls_equal_plain_windows(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(1500):
+        if i % 3 == 0:
+            v = 7.0  # a third of all rows share one value
+        elif i % 17 == 0:
+            v = None
+        else:
+            v = float(rnd.randint(-20, 60))
+        rows.append(("p" if i % 5 else "q", i * 13 % 1501, v))
+    df = spark.createDataFrame(rows, "part string, uid long, v double")
+    got = ordered_running_total(df, ["part"], "v", ["uid"], None, n_buckets=8)
+    w = Window.partitionBy("part").orderBy(F.col("v").desc_nulls_last(), F.col("uid"))
+    ref = (df.withColumn("run", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("rk", F.rank().over(Window.partitionBy("part").orderBy(F.col("v").desc_nulls_last()))))
+    a = {(r["part"], r["uid"]): (r["_running"], r["_rank"]) for r in got.collect()}
+    b = {(r["part"], r["uid"]): (r["run"], r["rk"]) for r in ref.collect()}
+    assert a == b
+
+
 def test_approximate_core_flags_differ_only_near_threshold(spark):
     rnd = random.Random(3)
     rows = [("G" if i % 3 else "1285", i, float(rnd.randint(-50, 500))) for i in range(2000)]

@@ -82,21 +82,25 @@ def approx_core_customers(halo_lines: DataFrame, core_share: float = 0.8, n_buck
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = spend.groupBy("cover_id").agg(F.percentile_approx("_o", probs, 10_000).alias("_bounds"))
     d = spend.join(bounds, "cover_id").withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b > F.col("_o")))).drop("_bounds")
-    stats = d.groupBy("cover_id", "_b").agg(F.sum("T").alias("_bsum"),
-                                            F.sum(F.greatest(F.col("T"), F.lit(0))).alias("_bpos"),
-                                            F.max("T").alias("_bmax"))
-    wb = Window.partitionBy("cover_id").orderBy("_b")
+        "_bk", F.size(F.filter("_bounds", lambda b: b > F.col("_o")))).drop("_bounds", "_o")
+    stats = d.groupBy("cover_id", "_bk").agg(F.sum("T").alias("_bsum"),
+                                             F.sum(F.greatest(F.col("T"), F.lit(0))).alias("_bpos"),
+                                             F.max("T").alias("_bmax"))
+    wb = Window.partitionBy("cover_id").orderBy("_bk")
     whole = Window.partitionBy("cover_id")
     stats = stats.select(
-        "cover_id", "_b", "_bsum",
+        "cover_id", "_bk", "_bsum", "_bpos",
         F.coalesce(F.sum("_bsum").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_bpos").over(whole).alias("_pos"), F.max("_bmax").over(whole).alias("_maxT"))
     peak = F.when(F.col("_pos") > 0, F.col("_pos")).otherwise(F.col("_maxT")).cast("double")
+    # Inside a bucket, sorted descending, the running sum first rises by the
+    # bucket's positive spend and then falls, so its range is
+    # [min(start, end), start + positive part].
     stats = (stats.withColumn("_s0", F.try_divide(F.col("_off").cast("double"), peak))
-             .withColumn("_s1", F.try_divide((F.col("_off") + F.col("_bsum")).cast("double"), peak))
-             .withColumn("_lo", F.least("_s0", "_s1")).withColumn("_hi", F.greatest("_s0", "_s1")))
-    d = d.join(stats.select("cover_id", "_b", "_off", "_lo", "_hi", "_s0", "_pos", "_maxT"), ["cover_id", "_b"])
+             .withColumn("_lo", F.try_divide(F.least(F.col("_off"), F.col("_off") + F.col("_bsum")).cast("double"), peak))
+             .withColumn("_hi", F.try_divide((F.col("_off") + F.col("_bpos")).cast("double"), peak)))
+    d = d.join(stats.select("cover_id", "_bk", "_off", "_lo", "_hi", "_s0", peak.alias("_cover_peak")),
+               ["cover_id", "_bk"])
     decided = (F.col("_hi") <= core_share) | (F.col("_lo") > core_share) | ((F.col("_hi") - F.col("_lo")) <= margin)
     easy = d.filter(decided).withColumn(
         "core", F.when(F.col("_hi") <= core_share, F.lit(True))
@@ -104,9 +108,9 @@ def approx_core_customers(halo_lines: DataFrame, core_share: float = 0.8, n_buck
         .otherwise(F.col("_s0") <= core_share))
     # Straddling buckets are ordered exactly, split again if one holds a
     # large group of equal spend.
-    hard = ordered_running_total(d.filter(~decided).drop("_o"), ["cover_id", "_b"], "T", ["user_id"], "T")
+    hard = ordered_running_total(d.filter(~decided), ["cover_id", "_bk"], "T", ["user_id"], "T")
     running = F.col("_off") + F.col("_running")
-    hard = hard.withColumn("core", F.try_divide(running.cast("double"), peak) <= core_share)
+    hard = hard.withColumn("core", F.try_divide(running.cast("double"), F.col("_cover_peak")) <= core_share)
     cols = ["cover_id", "user_id", F.col("T").cast("double").alias("total_net"), "core"]
     return easy.select(*cols).unionByName(hard.select(*cols))
 

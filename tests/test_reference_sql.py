@@ -13,3 +13,33 @@ def test_job_matches_reference_sql(spark, data_root, name):
     got = getattr(jobs, name)(spark, root).toPandas()
     want = compare.run_sql(root, name)
     assert not compare.diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_approximate_core_flags_within_tolerance(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    exact = compare.run_sql(root, "core_customers").set_index(["cover_id", "user_id"])
+    got = jobs.approx_core_customers(spark, root).toPandas().set_index(["cover_id", "user_id"])
+    assert set(got.index) == set(exact.index)
+    j = got.join(exact, rsuffix="_exact")
+    wrong = j[(j["core"] != j["core_exact"]) & ((j["cum_share"] - 0.8).abs() > 0.01)]
+    assert wrong.empty
+    assert (j["total_net"] - j["total_net_exact"]).abs().max() < 1e-6
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_approximate_buyers_within_tolerance(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    sql = """
+    WITH p AS (SELECT max(dt) AS end_dt,
+                      CAST(date_trunc('month', max(dt)) + INTERVAL 1 MONTH - INTERVAL 1 YEAR AS DATE) AS start_dt
+               FROM skus)
+    SELECT cid3, sku_id, count(DISTINCT user_id) AS exact FROM order_lines, p
+    WHERE valid AND dt BETWEEN p.start_dt AND p.end_dt AND user_id <> -1 GROUP BY ALL"""
+    exact = compare.duck(root).execute(sql).df().set_index(["cid3", "sku_id"])
+    got = jobs.approx_distinct_buyers(spark, root).toPandas().set_index(["cid3", "sku_id"])
+    assert set(got.index) == set(exact.index)
+    j = got.join(exact)
+    rel = (j["buyers"] - j["exact"]).abs() / j["exact"]
+    assert (j.loc[j["exact"] < 50, "buyers"] == j.loc[j["exact"] < 50, "exact"]).all()
+    assert (rel <= 0.15).all() and (rel <= 0.05).mean() >= 0.95

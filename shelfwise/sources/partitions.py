@@ -50,15 +50,19 @@ def latest_partition(df: DataFrame, pinned: Iterable = (), column: str = "dt") -
 
 
 def publish_partitions(df: DataFrame, path: str, keys: list[str] | tuple[str, ...],
-                       fmt: str = "parquet") -> None:
+                       fmt: str = "parquet", num_tasks: int | None = None) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions it holds.
 
     Dynamic partition overwrite is set on the write itself, so a session
     left at the static default cannot erase other partitions.  Rows are
-    clustered by the partition keys first, so each partition is written by
-    few tasks instead of one file per task.
+    clustered by the partition keys over ``num_tasks`` write tasks
+    (default: the session's shuffle partitions), so each output partition
+    is one file and the files are written in parallel; a count is given
+    because adaptive execution would otherwise merge small inputs into a
+    single task that writes every partition in turn.
     """
-    (df.repartition(*keys).write.mode("overwrite")
+    n = num_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, *keys).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys)
        .format(fmt)

@@ -180,3 +180,24 @@ def sku_mean_list_price(candidates: DataFrame, skus: DataFrame, end) -> DataFram
     prices = prices.join(current_skus(skus, end).select("sku_id"), "sku_id", "left_semi")
     return prices.groupBy("sku_id").agg(F.avg("price").alias("mean_price"),
                                          F.count("price").alias("n_prices"))
+
+
+def combine_scopes(results: list[DataFrame], scopes: DataFrame) -> DataFrame:
+    """Stack per-scope results and attach each scope's category columns.
+
+    Every result carries ``scope_id``.  A sub-category scope with a
+    ``parent_scope_id`` is filed under its parent (its own id kept as
+    ``member_scope_id``), so sub-category matrices sit with the category
+    they refine.  The scope table is one row per scope and is broadcast.
+    """
+    if not results:
+        raise ValueError("no results to combine")
+    stacked = results[0]
+    for r in results[1:]:
+        stacked = stacked.unionByName(r, allowMissingColumns=True)
+    cols = ["scope_id", "cid1", "cid2", "cid3"]
+    parent = F.col("parent_scope_id") if "parent_scope_id" in scopes.columns else F.lit(None).cast("string")
+    s = scopes.select(*cols, parent.alias("_parent"))
+    j = stacked.join(F.broadcast(s), "scope_id", "left")
+    return (j.withColumnRenamed("scope_id", "member_scope_id")
+             .withColumn("scope_id", F.coalesce("_parent", "member_scope_id")).drop("_parent"))

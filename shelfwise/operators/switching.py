@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import money, money_sum
-from shelfwise.operators.catalogue import filter_channel, sku_brand_map
+from shelfwise.operators.catalogue import current_skus, filter_channel, sku_brand_map
 from shelfwise.operators.ranking import ordered_running_total
 from shelfwise.sources.storage import materialize
 
@@ -59,6 +59,23 @@ def with_item(lines: DataFrame, grain: str = "sku", brand_map: DataFrame | None
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def item_map(skus: DataFrame, end, grain: str = "sku", brand_map: DataFrame | None = None) -> DataFrame:
+    """``(sku_id, item_id, item_name, item_type)`` for the current catalogue at a grain.
+
+    SKU grain maps each SKU to itself; brand grain to its standard brand
+    (SKUs without one are absent).
+    """
+    snap = current_skus(skus, end).select("sku_id", "sku_name")
+    if grain == "sku":
+        return snap.select("sku_id", F.col("sku_id").alias("item_id"), F.col("sku_name").alias("item_name"),
+                           F.lit("sku").alias("item_type"))
+    if brand_map is None:
+        raise ValueError("brand grain needs the SKU brand map")
+    return snap.join(brand_map.select("sku_id", "brand_id", "brand_name"), "sku_id", "inner").select(
+        "sku_id", F.col("brand_id").alias("item_id"), F.col("brand_name").alias("item_name"),
+        F.lit("brand").alias("item_type"))
+
+
 def brand_items(lines: DataFrame, attributes: DataFrame, brands: DataFrame) -> DataFrame:
     """Lines at brand grain through the SKU brand map."""
     return with_item(lines, "brand", sku_brand_map(attributes, brands))

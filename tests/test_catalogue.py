@@ -56,3 +56,22 @@ def test_subcategory_filter(spark):
     facts = spark.createDataFrame([(1,), (2,), (3,)], "sku_id long")
     assert sorted(r[0] for r in cat.filter_subcategory(facts, members, "v1").collect()) == [1]
     assert sorted(r[0] for r in cat.filter_subcategory(facts, members).collect()) == [1, 2]
+
+
+def test_combine_scopes_files_subcategories_under_parent(spark):
+    scopes = spark.createDataFrame([("A", "1", "10", "300", None), ("A4", "1", "10", "300", "A")],
+                                   "scope_id string, cid1 string, cid2 string, cid3 string, parent_scope_id string")
+    r1 = spark.createDataFrame([("A", 1, 0.5)], "scope_id string, src long, p double")
+    r2 = spark.createDataFrame([("A4", 2, 0.25)], "scope_id string, src long, p double")
+    got = sorted(tuple(r) for r in cat.combine_scopes([r1, r2], scopes)
+                 .select("scope_id", "member_scope_id", "cid3", "src").collect())
+    assert got == [("A", "A", "300", 1), ("A", "A4", "300", 2)]
+
+
+def test_item_map_grains(spark):
+    from rows import END, sku
+    from shelfwise.operators import switching as sw
+    skus = frame(spark, "skus", [sku(1), sku(2)])
+    bm = spark.createDataFrame([(1, 7, "Acme")], "sku_id long, brand_id long, brand_name string")
+    assert sorted(tuple(r) for r in sw.item_map(skus, END).collect()) == [(1, 1, "sku 1", "sku"), (2, 2, "sku 2", "sku")]
+    assert [tuple(r) for r in sw.item_map(skus, END, "brand", bm).collect()] == [(1, 7, "Acme", "brand")]

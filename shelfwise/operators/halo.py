@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import GROUP_COVER_CID1, GROUP_COVER_ID, cover_of, money
 from shelfwise.operators.catalogue import current_skus
 from shelfwise.operators.ranking import ordered_running_total
+from shelfwise.sources.storage import materialize
 
 LINE_KEY = ["user_id", "parent_order_id", "sku_id", "order_id", "order_ts"]
 SEGMENTS = ("focus", "primary", "other")
@@ -78,7 +79,8 @@ def approx_core_customers(halo_lines: DataFrame, core_share: float = 0.8, n_buck
     ``margin`` takes its start's side (every user in it is within
     ``margin`` of the threshold); only wider straddling buckets are sorted.
     """
-    spend = cover_spend(halo_lines).withColumn("_o", F.col("T").cast("double"))
+    # The spend table is read by every pass below; it is stored once.
+    spend = materialize(cover_spend(halo_lines).withColumn("_o", F.col("T").cast("double")))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = spend.groupBy("cover_id").agg(F.percentile_approx("_o", probs, 10_000).alias("_bounds"))
     d = spend.join(bounds, "cover_id").withColumn(
@@ -108,7 +110,8 @@ def approx_core_customers(halo_lines: DataFrame, core_share: float = 0.8, n_buck
         .otherwise(F.col("_s0") <= core_share))
     # Straddling buckets are ordered exactly, split again if one holds a
     # large group of equal spend.
-    hard = ordered_running_total(d.filter(~decided), ["cover_id", "_bk"], "T", ["user_id"], "T")
+    hard = ordered_running_total(d.filter(~decided), ["cover_id", "_bk"], "T", ["user_id"], "T",
+                                 materialize_input=False)
     running = F.col("_off") + F.col("_running")
     hard = hard.withColumn("core", F.try_divide(running.cast("double"), F.col("_cover_peak")) <= core_share)
     cols = ["cover_id", "user_id", F.col("T").cast("double").alias("total_net"), "core"]

@@ -19,10 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.storage import materialize
+
 
 def ordered_running_total(df: DataFrame, partition_cols: list[str], order_col: str,
                           tiebreak_cols: list[str], value_col: str | None = None,
-                          n_buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
+                          n_buckets: int = 64, accuracy: int = 10_000,
+                          materialize_input: bool = True) -> DataFrame:
     """Add exact order statistics for ``order_col`` descending within each partition.
 
     Adds ``_rank`` (rank with ties, 1 for the largest value), ``_running``
@@ -32,12 +35,16 @@ def ordered_running_total(df: DataFrame, partition_cols: list[str], order_col: s
     running sum).  Without ``value_col`` the running sum counts rows.
     Needs at least one partition column (add a constant column for one
     global order) and a numeric first tie-break column.  NULL sort values
-    come last.
+    come last.  The input is read by four passes (bounds, tie bounds,
+    group totals, windows), so by default it is materialized once in the
+    shared checkpoint folder first.
     """
     parts = list(partition_cols)
     tb = tiebreak_cols[0]
     val = F.col(value_col) if value_col else F.lit(1).cast("long")
     d = df.withColumn("_v", val).withColumn("_o", F.col(order_col).cast("double"))
+    if materialize_input:
+        d = materialize(d)
     probs = [i / n_buckets for i in range(1, n_buckets)]
 
     # Bucket b holds values with exactly b bounds above them, so bucket 0

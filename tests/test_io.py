@@ -35,3 +35,20 @@ def test_publish_replaces_only_written_partitions(spark):
     publish_partitions(spark.createDataFrame([("c", 3, d2)], schema), path, ["dt"])
     rows = sorted(tuple(r) for r in read_published(spark, path, first.schema).collect())
     assert rows == [("a", 1, d1), ("c", 3, d2)]
+
+
+def test_incremental_load_is_idempotent_across_reruns_and_restarts(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.orders import ORDER_LINE_COLUMNS, load_order_lines
+    from shelfwise.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "order_lines")
+    days = sorted(r[0] for r in lines.select("dt").distinct().collect())
+    first = lines.filter(F.col("dt") <= F.lit(days[len(days) // 2]))
+    path = tempfile.mkdtemp(prefix="shelfwise-load-") + "/t"
+    load_order_lines(first, path)            # a run stopped after the first half
+    load_order_lines(lines, path)            # the restart loads everything
+    out = load_order_lines(first, path)      # an earlier batch run again
+    want = sorted(map(tuple, lines.select(*ORDER_LINE_COLUMNS).distinct().collect()), key=str)
+    assert sorted(map(tuple, out.collect()), key=str) == want

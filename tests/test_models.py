@@ -1,4 +1,4 @@
-"""Contract-level checks of the prediction jobs on the small tables."""
+"""What the prediction and selection jobs guarantee, checked on the small tables."""
 
 from pyspark.sql import functions as F
 

@@ -305,7 +305,8 @@ def basket_lift(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Lift of two items sharing a basket and the damping ``ci`` derived from it.
 
     ``lift = n_ab N / (n_a n_b)`` with basket counts and ``N`` the distinct
-    parent orders of the category; ``ci = min(0, (1 - lift^2) / (1 + lift^2))``.
+    parent orders of the category's lines in the analysis (at brand grain,
+    the lines of SKUs that have a brand); ``ci = min(0, (1 - lift^2) / (1 + lift^2))``.
     """
     na = basket_item_rows(baskets).groupBy("cid3", "item_id").agg(F.count(F.lit(1)).alias("n_a"))
     nab = pairs.groupBy("cid3", "src", "dst").agg(F.count(F.lit(1)).alias("n_ab"))

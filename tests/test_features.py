@@ -110,3 +110,18 @@ def test_sku_brand_map_lowest_exact_match(spark):
     brands = frame(spark, "brands", [dict(brand_id=7, brand_name="Acme"), dict(brand_id=5, brand_name="ACME")])
     got = {r["sku_id"]: (r["brand_id"], r["n_brands"]) for r in cat.sku_brand_map(attrs, brands).collect()}
     assert got == {1: (5, 2)}
+
+
+def test_attribute_codes_equal_plain_dense_rank(spark):
+    import random
+    from pyspark.sql import Window
+    rnd = random.Random(5)
+    alphabet = ["a", "b", "红", "其它", "", "aa", "ab", "b/", "Z"]
+    rows = [("c" + str(rnd.randint(0, 2)), "n" + str(rnd.randint(0, 1)),
+             "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 3)))) for _ in range(800)]
+    values = spark.createDataFrame(rows, "cid3 string, attr_name string, value string")
+    got = {(r["cid3"], r["attr_name"], r["value"]): r["code"] for r in fe.attribute_codes(values).collect()}
+    d = values.distinct()
+    ref = d.withColumn("code", F.dense_rank().over(Window.partitionBy("cid3", "attr_name").orderBy("value")) - 1)
+    want = {(r["cid3"], r["attr_name"], r["value"]): r["code"] for r in ref.collect()}
+    assert got == want

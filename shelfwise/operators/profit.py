@@ -211,6 +211,8 @@ def tune_forest(train: DataFrame, holdout: DataFrame, label: str = "label", n_tr
         if best is None or (err is not None and (best[1] is None or err < best[1])):
             best = (model, err, params)
     log.info("forest search: best %s holdout MAPE %s, mean-predictor MAPE %s", best[2], best[1], baseline)
+    train.unpersist()
+    holdout.unpersist()
     return TuneResult(model=best[0], params=best[2], holdout_mape=best[1], baseline_mape=baseline, trials=trials)
 
 

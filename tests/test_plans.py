@@ -25,3 +25,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(valid), EqualTo(valid,true)" in plan or "EqualTo(valid,true)" in plan
     pairs = _plan(jobs.session_view_counts(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema" in pairs and "cid1" not in pairs.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", ["core_customers", "head_products", "order_switching_sku", "view_switching_sku",
+                                  "catalogue_overlap", "attribute_codes", "segment_sales"])
+def test_no_single_partition_shuffle(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "SinglePartition" not in plan

@@ -227,6 +227,38 @@ def order_switching_sku(spark, tables_dir, min_weeks: int = 1):
     return _order_switching(_run(spark, tables_dir), "sku", min_weeks)
 
 
+# Separator of the category and value inside a sub-category scope key; a
+# control character that category codes and attribute values do not hold.
+SCOPE_SEP = "\u0001"
+
+
+def subcategory_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Lines of SKUs in each sub-category, keyed by the sub-category instead of the category.
+
+    A SKU with two values sits in both sub-categories, so its lines enter
+    both scopes.
+    """
+    m = members.select(F.col("cid3").alias("_sub"), F.col("attr_value").alias("_value"), "sku_id")
+    return (lines.join(m, "sku_id", "inner")
+            .withColumn("cid3", F.concat_ws(SCOPE_SEP, "_sub", "_value")).drop("_sub", "_value"))
+
+
+def subcategory_order_switching(spark, tables_dir, attr_name: str = SUBCATEGORY_ATTR, min_weeks: int = 1):
+    """Adjusted next-basket SKU switching within each sub-category ``(cid3, value)``.
+
+    Baskets, eligibility, concentration, lift and normalisation are all
+    taken within the sub-category, as for a category scope; every
+    sub-category of a run is one more key of the same plan.
+    """
+    r = _run(spark, tables_dir)
+    members = cat.subcategory_members(r.table("sku_attributes"), r.table("skus"), r.end, attr_name)
+    scoped = subcategory_lines(sw.with_item(_switch_lines(r)), members)
+    out = sw.order_switching(scoped, r.start, min_sales=0.0, min_weeks=min_weeks)
+    parts = F.split(F.col("cid3"), SCOPE_SEP, 2)
+    return out.select(parts.getItem(0).alias("cid3"), parts.getItem(1).alias("value"),
+                      *[c for c in out.columns if c not in ("cid3",)])
+
+
 def order_switching_brand(spark, tables_dir, min_weeks: int = 1):
     """Published brand switching matrix with entropy and lift adjustments (detail table)."""
     return _order_switching(_run(spark, tables_dir), "brand", min_weeks)

@@ -94,3 +94,23 @@ def test_guests_and_bad_lines_drop_out(spark):
     lines = frame(spark, "order_lines", rows)
     skus = frame(spark, "skus", [sku(A)])
     assert sw.switching_lines(lines, skus, START, END).count() == 0
+
+
+def test_multi_scope_run_equals_single_scope_runs(spark, data_root):
+    from shelfwise.operators import catalogue as cat
+    from shelfwise.plans import jobs
+    from shelfwise.plans.run import Run
+
+    root = f"{data_root}/sf0.001"
+    multi = jobs.subcategory_order_switching(spark, root)
+    r = Run(spark, root)
+    members = cat.subcategory_members(r.table("sku_attributes"), r.table("skus"), r.end)
+    lines = sw.with_item(jobs._switch_lines(r))
+    scopes = [(x["cid3"], x["value"]) for x in multi.select("cid3", "value").distinct().limit(3).collect()]
+    for cid3, value in scopes:
+        one = members.filter((F.col("cid3") == cid3) & (F.col("attr_value") == value))
+        single = sw.order_switching(jobs.subcategory_lines(lines, one), r.start, min_sales=0.0, min_weeks=1)
+        want = sorted((x["src_item_id"], x["dst_item_id"], round(x["switching_prob"], 9)) for x in single.collect())
+        got = sorted((x["src_item_id"], x["dst_item_id"], round(x["switching_prob"], 9))
+                     for x in multi.filter((F.col("cid3") == cid3) & (F.col("value") == value)).collect())
+        assert got == want

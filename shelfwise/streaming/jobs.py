@@ -102,14 +102,57 @@ def run_daily_sku_sales(spark: SparkSession, source: str, schema: T.StructType,
     return current_daily_sales(spark, out_dir)
 
 
-def current_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest emitted row of each ``(sku_id, order_day)``."""
+def _newest_compaction(spark: SparkSession, compact_dir: str | None):
+    """Rows and covered batch id of the newest compaction snapshot, or ``(None, -1)``."""
+    if not compact_dir:
+        return None, -1
+    full = T.StructType(DAILY_SALES_SCHEMA.fields + [T.StructField("through", T.LongType())])
+    try:
+        snaps = spark.read.schema(full).parquet(compact_dir)
+        through = snaps.agg(F.max("through")).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None, -1
+        raise
+    if through is None:
+        return None, -1
+    rows = snaps.filter(F.col("through") == through).drop("through").withColumn("batch_id", F.lit(through))
+    return rows, through
+
+
+def current_daily_sales(spark: SparkSession, out_dir: str, compact_dir: str | None = None) -> DataFrame:
+    """The newest emitted row of each ``(sku_id, order_day)``.
+
+    With ``compact_dir``, the newest compaction snapshot stands in for all
+    batches it covers, so only later batch folders are read.
+    """
     b = _read_batches(spark, out_dir, DAILY_SALES_SCHEMA)
+    snap, through = _newest_compaction(spark, compact_dir)
+    if snap is not None:
+        b = snap.unionByName(b.filter(F.col("batch_id") > through))
     cols = ["lines", "units", "gross", "net"]
     latest = b.groupBy("sku_id", "order_day").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return latest.select("sku_id", "order_day", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def compact_daily_sales(spark: SparkSession, out_dir: str, compact_dir: str) -> int | None:
+    """Store the current daily sales as a new snapshot covering every batch so far.
+
+    The snapshot goes to ``compact_dir/through=<last batch id>``; nothing
+    is deleted, and a snapshot that already exists is left as it is.
+    Returns the covered batch id (None when no batch exists yet).
+    """
+    last = _read_batches(spark, out_dir, DAILY_SALES_SCHEMA).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    _, through = _newest_compaction(spark, compact_dir)
+    if through >= last:
+        return through
+    current = current_daily_sales(spark, out_dir, compact_dir)
+    current.write.mode("errorifexists").parquet(f"{compact_dir}/through={last}")
+    return last
+
+
 # ------------------------------------------------------------ view pairs
 
 PAIR_SCHEMA = T.StructType([

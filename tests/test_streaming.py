@@ -45,3 +45,21 @@ def test_view_pairs_stream_matches_batch(spark, data_root):
     got = st.run_view_pair_counts(spark, landing, SCHEMAS["page_views"], skus, end, f"{work}/out", f"{work}/ck",
                                   max_files_per_trigger=25)
     assert not compare.diff(got.toPandas(), compare.run_sql(root, "streaming_view_pair_counts"))
+
+
+def test_compaction_keeps_the_current_result(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    lines = read_table(spark, root, "order_lines")
+    days = sorted(r[0] for r in lines.select("dt").distinct().collect())
+    work = tempfile.mkdtemp(prefix="shelfwise-stream-")
+    landing, out, ck, comp = f"{work}/landing", f"{work}/out", f"{work}/ck", f"{work}/compact"
+    os.makedirs(landing)
+    third = len(days) // 3
+    _land(spark, lines, landing, days[:third])
+    st.run_daily_sku_sales(spark, landing, SCHEMAS["order_lines"], out, ck, max_files_per_trigger=30)
+    first = st.compact_daily_sales(spark, out, comp)
+    assert st.compact_daily_sales(spark, out, comp) == first
+    _land(spark, lines, landing, days[third:])
+    st.run_daily_sku_sales(spark, landing, SCHEMAS["order_lines"], out, ck, max_files_per_trigger=30)
+    got = st.current_daily_sales(spark, out, comp)
+    assert not compare.diff(got.toPandas(), compare.run_sql(root, "streaming_daily_sku_sales"))

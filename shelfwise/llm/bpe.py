@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from shelfwise.llm.arrow import add_columns
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 # str.split() also splits at these, which are not white space in Unicode.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\s+")

@@ -22,7 +22,7 @@ from shelfwise.llm.arrow import add_columns, slices
 UNKNOWN = "und"
 TRAINING_TEXTS = 1500
 SWITCH_PENALTY = 12.0
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 # First code point of each range and the script that its letters belong to.
 SCRIPTS = [
@@ -41,25 +41,28 @@ def script(letter: str) -> str:
     return SCRIPTS[bisect_right(SCRIPT_STARTS, ord(letter)) - 1][1]
 
 
-def words(text: str) -> list[str]:
-    """Runs of letters, in lower case."""
-    return "".join([c if c.isalpha() else " " for c in text.lower()]).split()
-
-
-def trigrams(word: str) -> list[str]:
-    """Three-letter pieces of a word with its start and end marked."""
-    padded = f" {word} "
-    return [padded[i:i + 3] for i in range(len(padded) - 2)]
+def letters(chunk: str) -> str:
+    """A chunk's runs of letters in lower case, with a blank around each; blank if it has none."""
+    if not chunk.isalpha():
+        chunk = " ".join("".join([c if c.isalpha() else " " for c in chunk]).split())
+    return f" {chunk.lower()} " if chunk else ""
 
 
 @dataclass
 class Model:
-    """Languages, the log-probabilities of trigrams in each, and the languages seen in each script."""
+    """Languages, and what tells them apart.
+
+    ``pieces`` maps a trigram to its row of ``scores``, the log-probabilities
+    in each language; the last row is for unseen ones.  ``scripts`` maps a
+    script to its row of ``candidates``, which marks the languages seen in
+    it; the last row is for other scripts and marks none.
+    """
 
     languages: list[str]
-    scores: dict[str, np.ndarray]
-    unseen: np.ndarray
-    scripts: dict[str, np.ndarray]
+    pieces: dict[str, int]
+    scores: np.ndarray
+    scripts: dict[str, int]
+    candidates: np.ndarray
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = TRAINING_TEXTS) -> Model:
@@ -74,7 +77,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], {}, np.zeros(0), {})
+        return Model([], {}, np.zeros((1, 0)), {}, np.zeros((1, 0), bool))
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts / sizes[k]))]), F.col("lang"))
     chosen = rows.where((F.xxhash64("text") / 2.0**64 + 0.5) <= share)
 
@@ -83,28 +86,28 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int
         for batch in batches:
             for part in slices(batch):
                 for content, language in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
-                    for word, times in Counter(words(content)).items():
-                        for piece in trigrams(word):
-                            counted[language, piece] += times
+                    for chunk, times in Counter(content.split()).items():
+                        padded = letters(chunk)
+                        for i in range(len(padded) - 2):
+                            counted[language, padded[i:i + 3]] += times
         yield pa.RecordBatch.from_pydict({
             "lang": pa.array([k[0] for k in counted], pa.string()), "piece": pa.array([k[1] for k in counted], pa.string()),
             "times": pa.array(counted.values(), pa.int64())})
 
     counts = (chosen.mapInArrow(count, "lang string, piece string, times bigint")
               .groupBy("piece", "lang").agg(F.sum("times").alias("times")).toPandas())
-    at = {k: i for i, k in enumerate(languages)}
-    table: dict[str, np.ndarray] = {}
-    letters: dict[str, np.ndarray] = {}
+    pieces = {k: i for i, k in enumerate(sorted(set(counts["piece"])))}
+    scripts = {k: i for i, k in enumerate(sorted({script(p[1]) for p in pieces}))}
+    table, seen = np.zeros((len(pieces) + 1, len(languages))), np.zeros((len(scripts) + 1, len(languages)))
     for piece, language, times in counts.itertuples(index=False):
-        table.setdefault(piece, np.zeros(len(at)))[at[language]] = times
-        letters.setdefault(script(piece[1]), np.zeros(len(at)))[at[language]] += times
-    total = np.maximum(sum(table.values(), np.zeros(len(at))), 1) + len(table) + 1
-    return Model(languages, {k: np.log((v + 1) / total) for k, v in table.items()}, np.log(1 / total),
-                 {k: v > 0.01 * np.maximum(sum(letters.values()), 1) for k, v in letters.items()})
+        table[pieces[piece], languages.index(language)] = times
+        seen[scripts[script(piece[1])], languages.index(language)] += times
+    scores = np.log((table + 1) / (table.sum(axis=0) + len(table)))
+    return Model(languages, pieces, scores, scripts, seen > 0.01 * np.maximum(table.sum(axis=0), 1))
 
 
 class Scorer(dict):
-    """Maps text without white space to the row of ``table`` with its scores; row 0 is for no letters."""
+    """Maps text without white space to the row of ``table`` with its scores and letters; row 0 is for no letters."""
 
     def __init__(self, model: Model):
         super().__init__()
@@ -114,30 +117,31 @@ class Scorer(dict):
     def restart(self):
         """Forget all words."""
         self.clear()
-        self.table = np.zeros((1024, len(self.model.languages) + 1), "f4")
-        self.used = 1
-
-    def score(self, word: str) -> np.ndarray:
-        """Scores of one word, the best language's being zero; languages of other scripts get the lowest."""
-        model = self.model
-        total = sum((model.scores.get(p, model.unseen) for p in trigrams(word)), np.zeros(len(model.languages)))
-        candidates = model.scripts.get(script(word[0]))
-        if candidates is None or not candidates.any():
-            return np.zeros(len(total))
-        total = np.where(candidates, total, total[candidates].min() - 5)
-        return np.maximum(total - total.max(), -20)
-
-    def __missing__(self, chunk: str) -> int:
-        parts = words(chunk)
-        row = 0
-        if parts:
-            row, self.used = self.used, self.used + 1
-            if row == len(self.table):
-                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            self.table[row, :-1] = sum(map(self.score, parts))
-            self.table[row, -1] = sum(map(len, parts))
-        self[chunk] = row
-        return row
+        self.table = np.zeros((1, len(self.model.languages) + 1), "f4")
+
+    def learn(self, chunks: set[str]) -> None:
+        """Score new words together.
+
+        The best language's score is zero, languages of other scripts get
+        less than all candidates, and words of unknown scripts don't tell.
+        """
+        new = [c for c in chunks if c not in self]
+        padded = [letters(c) for c in new]
+        self.update((c, 0) for c, p in zip(new, padded) if not p)
+        new, padded = [c for c, p in zip(new, padded) if p], [p for p in padded if p]
+        if not new:
+            return
+        model, unseen = self.model, len(self.model.pieces)
+        row_of = model.pieces.get
+        rows = [row_of(p[i:i + 3], unseen) for p in padded for i in range(len(p) - 2)]
+        sizes = np.array([len(p) - 2 for p in padded])
+        total = np.add.reduceat(model.scores[rows], np.cumsum(sizes) - sizes)
+        candidates = model.candidates[[model.scripts.get(script(p[1]), -1) for p in padded]]
+        lowest = np.where(candidates, total, np.inf).min(axis=1, keepdims=True)
+        total = np.where(candidates, total, lowest - 5)
+        total = np.where(candidates.any(axis=1, keepdims=True), np.maximum(total - total.max(axis=1, keepdims=True), -20), 0)
+        self.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+        self.table = np.concatenate([self.table, np.column_stack([total, sizes]).astype("f4")])
 
 
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -146,7 +150,8 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     main = int(total.argmax())
     gain = np.cumsum(scores - scores[:, [main]], axis=0, dtype="f8")
     before = np.minimum.accumulate(np.r_[np.zeros((1, gain.shape[1])), gain[:-1]], axis=0)
-    if (gain - before).max(initial=0) <= penalty:  # no run of words gains from leaving the main language
+    # If no run of words gains more than half a switch by another language, no path with switches is better.
+    if (gain - before).max(initial=0) <= penalty / 2:
         return np.full(len(scores), main)
     rows = scores.tolist()
     best, back = rows[0], []
@@ -181,23 +186,28 @@ def detect(docs: DataFrame, model: Model, text: str = "text", penalty: float = S
     """
     state = {}
 
-    def one(content: str | None) -> tuple[str, float, str]:
-        scorer = state.setdefault("scorer", Scorer(model))
-        if len(scorer) > REMEMBERED_WORDS:
-            scorer.restart()
-        rows = np.array([*map(scorer.__getitem__, (content or "").split())], int)
-        rows = rows[rows > 0]
-        if not len(rows) or not model.languages:
+    def one(scorer: Scorer, chunks: list[str]) -> tuple[str, float, str]:
+        rows = np.array([*map(scorer.__getitem__, chunks)], int)
+        table = scorer.table[rows[rows > 0]]
+        if not len(table):
             return UNKNOWN, 0.0, ""
-        table = scorer.table[rows]
-        scores, letters = table[:, :-1], table[:, -1]
+        scores, sizes = table[:, :-1], table[:, -1]
         path = best_path(scores, penalty)
-        shares = np.bincount(path, letters, len(model.languages))
+        shares = np.bincount(path, sizes, len(model.languages))
         main = int(shares.argmax())
         sums = scores[path == main].sum(0, dtype="f8")
         chance = 1 / np.exp(np.minimum(sums - sums[main], 50)).sum()
         found = " ".join(f"{model.languages[k]}:{e - s}" for s, e, k in spans(path))
         return model.languages[main], float(min(1.0, shares[main] / shares.sum() * chance)), found
 
-    return add_columns(docs, [text], "lang_pred string, score double, lang_spans string",
-                       lambda texts: tuple(map(list, zip(*map(one, texts)))) or ([], [], []))
+    def compute(texts: list[str | None]) -> tuple[list, list, list]:
+        if not texts or not model.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), [""] * len(texts)
+        scorer = state.setdefault("scorer", Scorer(model))
+        if len(scorer) > REMEMBERED_WORDS:
+            scorer.restart()
+        chunks = [(t or "").split() for t in texts]
+        scorer.learn(set().union(*chunks))
+        return tuple(map(list, zip(*[one(scorer, c) for c in chunks])))
+
+    return add_columns(docs, [text], "lang_pred string, score double, lang_spans string", compute)

@@ -40,17 +40,18 @@ def word_weights(docs: DataFrame, labelled: DataFrame, sizes: dict[str, int], te
 
     Fitted on about ``texts`` labelled documents of each domain, those with
     the smallest hash values of their ids.  Only words that some domain has
-    clearly more often than chance tells are kept, at most ``features``.
+    clearly more or less often than chance tells are kept, at most ``features``.
     """
     shares = {d: min(1.0, texts / n) for d, n in sizes.items() if n}
     share = F.coalesce(*[F.when(F.col("domain") == d, F.lit(s)) for d, s in shares.items()], F.lit(0.0))
     chosen = labelled.select(F.col(doc_id).alias("id"), "domain").where(F.xxhash64("id") / 2.0**64 + 0.5 <= share).distinct()
+    # At most about ``texts`` ids of each domain, so small enough to broadcast.
     found = (docs.select(F.col(doc_id).alias("id"), F.array_distinct(text_words(text)).alias("words"))
-             .join(chosen, "id").select("domain", F.explode("words").alias("word")))
+             .join(F.broadcast(chosen), "id").select("domain", F.explode("words").alias("word")))
     seen = [F.col(f"_{i}") for i in range(len(sizes))]
     trained = [min(texts, n) for n in sizes.values()]
     by_chance = [sum(seen) * (n / max(1, sum(trained))) for n in trained]
-    surprise = F.greatest(*[(s - e) / F.sqrt(e + 0.5) for s, e in zip(seen, by_chance)], F.lit(0.0))
+    surprise = F.greatest(*[F.abs(s - e) / F.sqrt(e + 0.5) for s, e in zip(seen, by_chance)], F.lit(0.0))
     return (found.groupBy("word").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"_{i}") for i, d in enumerate(sizes)])
             .select("word", F.array(*[F.log((s + 0.5) / (n + 1.0)) for s, n in zip(seen, trained)]).alias("logs"), surprise.alias("surprise"))
             .where(F.col("surprise") >= LEAST_SURPRISE).orderBy(F.desc("surprise"), "word").limit(features).drop("surprise"))

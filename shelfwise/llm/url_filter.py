@@ -53,7 +53,8 @@ def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: floa
 
     ``seeds`` has ``kind`` (``trust`` or ``distrust``), ``host`` and
     ``mass``.  Trust follows links from source to target; distrust goes from
-    target to source, as who links to a bad host is suspect.
+    target to source, as who links to a bad host is suspect.  Each sums to 1,
+    so what hosts without links would pass on goes to all alike.
     """
     both = links.select(F.lit("trust").alias("kind"), "source", "target", "weight").union(
         links.select(F.lit("distrust"), "target", "source", "weight"))
@@ -70,8 +71,11 @@ def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: floa
         ranks = moved.union(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if step % 4 == 3:
             ranks = store(ranks, "ranks")
-    return store(ranks.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k)
-                                             for k in ("trust", "distrust")]), "trust")
+    ranks = store(ranks, "ranks")
+    sums = {r["kind"]: r["all"] for r in ranks.groupBy("kind").agg(F.sum("rank").alias("all")).collect()}
+    return store(ranks.groupBy("host").agg(*[
+        (F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)) / sums.get(k, 1.0)).alias(k)
+        for k in ("trust", "distrust")]), "trust")
 
 
 def judge(pages: DataFrame, allow: list[str], block: list[str], threshold: float = 1.0, url: str = "url", html: str = "html",

@@ -68,7 +68,7 @@ def resolve_categories(codes: DataFrame, tree: DataFrame, list_col: str = "cid3_
     """Look up the parents and name of each code in a hyphen-joined list.
 
     Order and repeats of the list are kept; an unknown code gives ``0``,
-    ``0`` and a NULL name.  Returns the key columns plus hyphen-joined
+    ``0`` and an empty name.  Returns the key columns plus hyphen-joined
     ``cid1s``, ``cid2s`` and ``names``.  The tree is a small fixed table and
     is broadcast.
     """
@@ -82,7 +82,7 @@ def resolve_categories(codes: DataFrame, tree: DataFrame, list_col: str = "cid3_
         *key_cols,
         F.array_join(F.col("items.c1"), "-").alias("cid1s"),
         F.array_join(F.col("items.c2"), "-").alias("cid2s"),
-        F.array_join(F.col("items.nm"), "-").alias("names"),
+        F.array_join(F.col("items.nm"), "-", "").alias("names"),
     )
 
 

@@ -132,17 +132,17 @@ def category_affinity(halo_lines: DataFrame, core: DataFrame) -> DataFrame:
                       F.try_divide(F.col("_L").cast("double"), F.col("cover_net")).alias("share"))
 
 
-def customer_segments(affinity: DataFrame, focus_share: float = 0.05, min_users: int = 20,
+def customer_segments(affinity: DataFrame, focus_share: float = 0.05,
                       n_buckets: int = 64) -> DataFrame:
     """Focus and primary segments of each category's core customers.
 
     Users rank by category share of cover spend, descending, ties sharing
     a rank; a user is focus if the rank is within ``focus_share`` of the
-    category's core users and there are at least ``min_users`` of them.
+    category's core users.
     """
     users = affinity.select("cid3", "user_id", "share").distinct()
     r = ordered_running_total(users, ["cid3"], "share", ["user_id"], None, n_buckets=n_buckets)
-    focus = (F.col("_count") >= min_users) & (F.col("_rank") <= F.lit(focus_share) * F.col("_count"))
+    focus = F.col("_rank") <= F.lit(focus_share) * F.col("_count")
     return r.select("cid3", "user_id", "share", F.col("_rank").cast("long").alias("share_rank"),
                     F.when(focus, F.lit("focus")).otherwise(F.lit("primary")).alias("segment"))
 

@@ -58,15 +58,22 @@ def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_quarantine(lines: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean rows partitioned by ``dt`` and bad rows beside them; return counts per reason.
 
-    The lines are read once into the reason-tagged form and written as
-    two outputs; counts are computed from the written quarantine table,
-    so they describe what was published.
+    Both tables are replaced for every date of the batch.  A date whose bad
+    rows were all corrected gets one row without a reason, as a partition is
+    only replaced where there is something to write; :func:`quarantined`
+    leaves those rows out.
     """
     clean, bad = split_quarantine(lines)
+    dates = lines.select("dt").distinct()
+    cleared = dates.select(*[F.lit(None).cast(bad.schema[c].dataType).alias(c) if c != "dt" else F.col("dt") for c in bad.columns])
     publish_partitions(clean, clean_path, ["dt"])
-    publish_partitions(bad, quarantine_path, ["dt"])
-    spark = lines.sparkSession
-    return spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    publish_partitions(bad.unionByName(cleared), quarantine_path, ["dt"])
+    return quarantined(lines.sparkSession, quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantined(spark, quarantine_path: str) -> DataFrame:
+    """Rows set aside by :func:`write_quarantine`."""
+    return spark.read.parquet(quarantine_path).filter(F.col("reason").isNotNull())
 
 
 def load_order_lines(batch: DataFrame, table_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ fitting, pivot-value discovery and publishing writes run eagerly.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,16 @@ def _run(spark: SparkSession, tables_dir: str, **kw) -> Run:
 def _publish(df: DataFrame, spark: SparkSession, job: str, tables_dir: str, keys: list[str],
              columns: list[str]) -> DataFrame:
     """Write ``df`` partitioned by ``keys`` into the job's shared folder (replacing only
-    those partitions) and return the published rows."""
+    those partitions) and return the rows of this run.
+
+    Rows carry the run that published them, so partitions that an earlier run
+    wrote and this one has nothing for don't come back.
+    """
     path = job_folder(spark, job, tables_dir)
-    publish_partitions(df, path, keys)
-    return read_published(spark, path, df.schema).select(*columns)
+    run = uuid.uuid4().hex
+    marked = df.withColumn("published_by", F.lit(run))
+    publish_partitions(marked, path, keys)
+    return read_published(spark, path, marked.schema).filter(F.col("published_by") == F.lit(run)).select(*columns)
 
 
 def _publish_dated(df: DataFrame, spark: SparkSession, job: str, tables_dir: str, run_date,
@@ -103,7 +110,7 @@ def order_lines_quarantine(spark, tables_dir):
     counts = od.write_quarantine(r.table("order_lines"), f"{base}/clean", f"{base}/quarantine")
     for row in counts.collect():
         log.info("quarantined %s rows for %s", row["rows"], row["reason"])
-    return spark.read.parquet(f"{base}/quarantine").select(
+    return od.quarantined(spark, f"{base}/quarantine").select(
         "parent_order_id", "order_id", "sku_id", "user_id", "dt", "reason")
 
 
@@ -646,7 +653,7 @@ def _observed_diagonal(r: Run) -> DataFrame:
 
 def _switching_prediction(r: Run, seed: int = 101) -> DataFrame:
     feats, _ = pm.model_features(_feature_inputs(r))
-    diag = _observed_diagonal(r)
+    diag = materialize(_observed_diagonal(r))  # read by the training passes, the anti join and the output
     train = feats.join(diag.select("sku_id", F.col("diagonal").alias("label")), "sku_id", "inner")
     model = pm.fit_forest(train, {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 2}, seed=seed)
     need = feats.join(diag.select("sku_id"), "sku_id", "left_anti")
@@ -665,9 +672,7 @@ def selection_table(spark, tables_dir, seed: int = 101):
     r = _run(spark, tables_dir)
     universe = pm.candidate_universe(r.table("candidates"), r.end)
     summary = ut.sku_sales_summary(r.table("order_lines"), r.start, r.end)
-    attrs = fe.canonical_brands(r.table("sku_attributes"), r.table("brand_map"), r.end)
-    values = fe.impute_attributes(attrs.join(universe.select("sku_id"), "sku_id", "left_semi"), _categories(r))
-    values = values.select("sku_id", "attr_name", normalise_value(F.col("value")).alias("value"))
+    values = ut.latest_attributes(r.table("sku_attributes").join(universe.select("sku_id"), "sku_id", "left_semi"))
     pred = _switching_prediction(r, seed)
     observed = pred.filter(F.col("source") == "observed")
     predicted = pred.filter(F.col("source") == "predicted")

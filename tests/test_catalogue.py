@@ -24,7 +24,7 @@ def test_resolve_categories_keeps_order_and_repeats(spark):
     codes = spark.createDataFrame([("s1", "301-999-300-301")], "scope_id string, cid3_list string")
     r = cat.resolve_categories(codes, clean).first()
     assert r["cid1s"] == "2-0-1-2" and r["cid2s"] == "30-0-10-30"
-    assert r["names"] == "F-C2-F"
+    assert r["names"] == "F--C2-F"
 
 
 def test_describe_scopes_adds_brand_twin(spark):

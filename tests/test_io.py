@@ -52,3 +52,42 @@ def test_incremental_load_is_idempotent_across_reruns_and_restarts(spark, data_r
     out = load_order_lines(first, path)      # an earlier batch run again
     want = sorted(map(tuple, lines.select(*ORDER_LINE_COLUMNS).distinct().collect()), key=str)
     assert sorted(map(tuple, out.collect()), key=str) == want
+
+
+def test_corrected_order_lines_leave_the_quarantine(spark, tmp_path):
+    from shelfwise.operators.orders import quarantined, write_quarantine
+    from shelfwise.sources.tables import SCHEMAS
+
+    # Order lines made up for this test: the second one has no quantity until it is sent again.
+    def batch(qty):
+        rows = [{"user_id": i, "parent_order_id": i, "order_id": i, "sku_id": 5, "order_ts": dt.datetime(2026, 1, 2), "qty": q,
+                 "gross": 2.0, "net": 1.0, "valid": True, "cid1": "1", "cid3": "3", "dt": dt.date(2026, 1, 2)} for i, q in ((1, 1.0), (2, qty))]
+        return spark.createDataFrame(rows, SCHEMAS["order_lines"])
+
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    assert write_quarantine(batch(0.0), clean, bad).count() == 1
+    assert (spark.read.parquet(clean).count(), quarantined(spark, bad).count()) == (1, 1)
+    assert write_quarantine(batch(3.0), clean, bad).count() == 0
+    assert (spark.read.parquet(clean).count(), quarantined(spark, bad).count()) == (2, 0)
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        publish_partitions(spark.range(0, 200_000, 1, 8).selectExpr("id", "1 as dt"), str(tmp_path / "t"), ["dt"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(list((tmp_path / "t" / "dt=1").glob("*.parquet"))) > 1
+
+
+def test_partitions_of_earlier_runs_do_not_come_back(spark):
+    from shelfwise.plans.jobs import _publish
+
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "cid3 string, sku_id int")
+    assert _publish(first, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).count() == 2
+    moved = spark.createDataFrame([("a", 2)], "cid3 string, sku_id int")
+    assert _publish(moved, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).collect() == [("a", 2)]

@@ -58,16 +58,16 @@ def test_corrected_order_lines_leave_the_quarantine(spark, tmp_path):
     from shelfwise.operators.orders import quarantined, write_quarantine
     from shelfwise.sources.tables import SCHEMAS
 
-    # Order lines made up for this test: the second one has no quantity until it is sent again.
-    def batch(qty):
-        rows = [{"user_id": i, "parent_order_id": i, "order_id": i, "sku_id": 5, "order_ts": dt.datetime(2026, 1, 2), "qty": q,
-                 "gross": 2.0, "net": 1.0, "valid": True, "cid1": "1", "cid3": "3", "dt": dt.date(2026, 1, 2)} for i, q in ((1, 1.0), (2, qty))]
+    # Order lines made up for this test: the second one's net is above its gross until it is sent again.
+    def batch(net):
+        rows = [{"user_id": i, "parent_order_id": i, "order_id": i, "sku_id": 5, "order_ts": dt.datetime(2026, 1, 2), "qty": 1.0,
+                 "gross": 2.0, "net": n, "valid": True, "cid1": "1", "cid3": "3", "dt": dt.date(2026, 1, 2)} for i, n in ((1, 1.0), (2, net))]
         return spark.createDataFrame(rows, SCHEMAS["order_lines"])
 
     clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
-    assert write_quarantine(batch(0.0), clean, bad).count() == 1
+    assert write_quarantine(batch(5.0), clean, bad).count() == 1
     assert (spark.read.parquet(clean).count(), quarantined(spark, bad).count()) == (1, 1)
-    assert write_quarantine(batch(3.0), clean, bad).count() == 0
+    assert write_quarantine(batch(1.5), clean, bad).count() == 0
     assert (spark.read.parquet(clean).count(), quarantined(spark, bad).count()) == (2, 0)
 
 

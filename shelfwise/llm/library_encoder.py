@@ -26,7 +26,7 @@ class LibraryEncoder(TextEncoder):
     def joined(self, words: list[str]) -> bytes:
         if len(self) >= self.remembered:
             self.clear()
-        if new := [*(set(words) - self.keys())]:
+        if new := [w for w in set(words) if w not in self]:
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self[word] = np.array(found.ids, "<u4").tobytes()
         return super().joined(words)

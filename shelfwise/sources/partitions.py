@@ -55,11 +55,13 @@ def publish_partitions(df: DataFrame, path: str, keys: list[str] | tuple[str, ..
 
     Dynamic partition overwrite is set on the write itself, so a session
     left at the static default cannot erase other partitions.  Rows are
-    clustered by the partition keys; adaptive execution splits a key that
-    holds many rows over several tasks, so one large date or category
-    doesn't pass through a single one.
+    clustered by the partition keys over the session's shuffle partitions,
+    so each output partition is one file and the files are written in
+    parallel; a count is given because adaptive execution would otherwise
+    merge small inputs into a single task that writes every partition in turn.
     """
-    (df.hint("rebalance", *[F.col(k) for k in keys]).write.mode("overwrite")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, *keys).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys)
        .format(fmt)

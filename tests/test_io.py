@@ -71,19 +71,6 @@ def test_corrected_order_lines_leave_the_quarantine(spark, tmp_path):
     assert (spark.read.parquet(clean).count(), quarantined(spark, bad).count()) == (2, 0)
 
 
-def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
-    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    before = {k: spark.conf.get(k) for k in conf}
-    try:
-        for k, v in conf.items():
-            spark.conf.set(k, v)
-        publish_partitions(spark.range(0, 200_000, 1, 8).selectExpr("id", "1 as dt"), str(tmp_path / "t"), ["dt"])
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-    assert len(list((tmp_path / "t" / "dt=1").glob("*.parquet"))) > 1
-
-
 def test_partitions_of_earlier_runs_do_not_come_back(spark):
     from shelfwise.plans.jobs import _publish
 

@@ -35,10 +35,10 @@ def byte_characters() -> list[str]:
 
 
 class TextEncoder(dict):
-    """Encodes whole texts word by word.
+    """Cuts whole texts into words and remembers the words' ids.
 
     Maps white-space-free text to its token ids, packed as little-endian
-    32-bit integers; subclasses say how a new word is encoded.
+    32-bit integers; subclasses say how new words are encoded.
     """
 
     def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
@@ -49,34 +49,36 @@ class TextEncoder(dict):
         self.remembered = remembered
         self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.restart()
 
-    def joined(self, words: list[str]) -> bytes:
-        """Packed ids of all words in turn."""
-        return b"".join(map(self.__getitem__, words))
+    def restart(self) -> None:
+        """Forget all words; special tokens stay, with a blank before them that no word has."""
+        self.clear()
+        self.update((f" {name}", struct.pack("<I", i)) for name, i in self.special.items())
 
     def remember(self, word: str, packed: bytes) -> None:
         """Keep a word's ids; when the table is full it starts anew."""
         if len(self) >= self.remembered:
-            self.clear()
+            self.restart()
         self[word] = packed
 
-    def plain(self, text: str) -> bytes:
-        """Packed ids of a text without special tokens."""
-        text = unicodedata.normalize("NFC", text)
-        if "Σ" in text:  # lower case is taken character by character, without the final form
-            text = text.replace("Σ", "σ")
+    def plain_words(self, text: str) -> list[str]:
+        """Words of a text without special tokens."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+            if "Σ" in text:  # lower case is taken character by character, without the final form
+                text = text.replace("Σ", "σ")
         text = text.lower()
-        words = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        return self.joined(words)
+        return [*filter(None, WHITE_SPACE.split(text))] if SEPARATORS.search(text) else text.split()
 
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of a whole text; special tokens written out in it keep their own ids."""
+    def words_of(self, text: str | None) -> list[str]:
+        """Keys of a whole text's words; special tokens written out in it keep their own ids."""
         if not text:
-            return b""
+            return []
         if not self.special_pattern or not self.special_pattern.search(text):
-            return self.plain(text)
-        return b"".join(struct.pack("<I", self.special[part]) if part in self.special else self.plain(part)
-                        for part in self.special_pattern.split(text))
+            return self.plain_words(text)
+        return [word for part in self.special_pattern.split(text)
+                for word in ([f" {part}"] if part in self.special else self.plain_words(part))]
 
 
 class WordPairEncoder(TextEncoder):
@@ -135,6 +137,10 @@ class WordPairEncoder(TextEncoder):
         self.remember(word, packed)
         return packed
 
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of a whole text."""
+        return b"".join(map(self.__getitem__, self.words_of(text)))
+
     def decode(self, packed: bytes) -> str:
         """The tokens' vocabulary strings one after another, separated by spaces."""
         return " ".join(map(self.words.__getitem__, np.frombuffer(packed, "<u4").tolist()))

@@ -9,9 +9,11 @@ import numpy as np
 
 from shelfwise.llm.bpe import REMEMBERED_WORDS, TextEncoder
 
+WORDS_AT_ONCE = 2000
+
 
 class LibraryEncoder(TextEncoder):
-    """Encodes the words that it doesn't remember with one call for each text."""
+    """Encodes the words that it doesn't remember together, many with one call."""
 
     def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
@@ -22,14 +24,33 @@ class LibraryEncoder(TextEncoder):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True  # special tokens are already cut out of the text
-
-    def joined(self, words: list[str]) -> bytes:
+        # A token's characters stand for one byte each, so lengths tell which tokens make up a word.
+        ids, suffix = self.spec["model"]["vocab"], self.spec["model"]["end_of_word_suffix"]
+        self.token_bytes = np.zeros(max(ids.values()) + 1, "i8")
+        self.token_bytes[[*ids.values()]] = [len(token.removesuffix(suffix)) for token in ids]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = words[first:first + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            token_ends = np.cumsum(self.token_bytes[ids])
+            word_ends = np.cumsum([len(w.encode()) for w in part])
+            ends = np.searchsorted(token_ends, word_ends) + 1
+            if ends[-1] == len(ids) and (token_ends[ends - 1] == word_ends).all():
+                packed, ends = ids.tobytes(), (4 * ends).tolist()
+                self.update((w, packed[s:e]) for w, s, e in zip(part, [0, *ends], ends))
+            else:  # the library changed the length of a word
+                for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                    self[word] = np.array(found.ids, "<u4").tobytes()
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of whole texts."""
+        words = [*map(self.words_of, texts)]
         if len(self) >= self.remembered:
-            self.clear()
-        if new := [w for w in set(words) if w not in self]:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return super().joined(words)
+            self.restart()
+        self.learn([*set().union(*words).difference(self)])
+        return [b"".join(map(self.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=2)

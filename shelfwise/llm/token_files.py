@@ -76,12 +76,12 @@ def write(docs: DataFrame, definition: str, end_id: int, folder: str, doc_id: st
     end = struct.pack("<I", end_id)
     size = width(max(end_id, *_ids(definition)) + 1)
 
-    def serialized(content: str | None) -> bytes:
-        return np.frombuffer(load(definition).encode(content) + end, "<u4").astype(f"<u{size}").tobytes()
+    def serialized(texts: list[str | None]) -> list[bytes]:
+        return [np.frombuffer(ids + end, "<u4").astype(f"<u{size}").tobytes() for ids in load(definition).encode_all(texts)]
 
     share = min(1.0, SAMPLED_TEXTS / max(1, rows.count()))
     sample = add_columns(rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share), ["text"], "ids binary",
-                         lambda texts: ([*map(serialized, texts)],))
+                         lambda texts: (serialized(texts),))
     dictionary = train_dictionary([bytes(r["ids"]) for r in sample.select("ids").orderBy("doc_id").limit(2 * SAMPLED_TEXTS).collect()])
     mark = hashlib.sha256(dictionary).digest()
     files, path = fs.FileSystem.from_uri(folder)
@@ -90,7 +90,7 @@ def write(docs: DataFrame, definition: str, end_id: int, folder: str, doc_id: st
         out.write(dictionary)
 
     def compress(texts):
-        ids = [serialized(t) for t in texts]
+        ids = serialized(texts)
         return [codecs(dictionary)[0].compress(x) for x in ids], [len(x) // size for x in ids]
 
     encoded = store(add_columns(rows, ["text"], "packed binary, n_tokens bigint", compress).drop("text"), "encoded")

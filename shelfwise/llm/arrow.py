@@ -23,18 +23,18 @@ def slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.R
         yield batch.slice(start, rows)
 
 
-def add_columns(df: DataFrame, inputs: list[str], added: str, compute: Callable[..., tuple]) -> DataFrame:
+def add_columns(df: DataFrame, inputs: list[str], added: str, compute: Callable[..., tuple], drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns that ``compute`` makes from lists of the ``inputs``' values.
 
     ``added`` is the new columns' DDL (``"ids binary, n bigint"``) and
     ``compute`` returns one list of values for each.  A column of ``df``
-    with a new column's name is replaced.
+    with a new column's name is replaced.  Columns named in ``drop`` are left out
+    of the result, which spares long inputs the way back from Python.
     """
     fields = StructType.fromDDL(added).fields
-    names = {f.name.lower() for f in fields}
-    kept = [c for c in df.columns if c.lower() not in names]
-    replaced = [c for c in df.columns if c.lower() in names and c in inputs]
-    source = df.select(*kept, *replaced)
+    gone = {f.name.lower() for f in fields} | {c.lower() for c in drop}
+    kept = [c for c in df.columns if c.lower() not in gone]
+    source = df.select(*kept, *[c for c in df.columns if c.lower() in gone and c in inputs])
     schema = StructType([df.schema[c] for c in kept] + fields)
     types = [ARROW_TYPES[f.dataType.simpleString()] for f in fields]
 

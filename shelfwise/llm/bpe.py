@@ -47,6 +47,7 @@ class TextEncoder(dict):
         if not self.spec["model"].get("end_of_word_suffix") or self.spec["decoder"]:
             raise ValueError("only vocabularies with a word-end suffix and no decoder are supported")
         self.remembered = remembered
+        self.pieces = regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.restart()
@@ -88,7 +89,6 @@ class WordPairEncoder(TextEncoder):
         super().__init__(definition, remembered)
         model = self.spec["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
-        self.pieces = regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.inner = [ids[c] for c in byte_characters()]
         self.last = [ids[c + suffix] for c in byte_characters()]
         self.words = {i: w for w, i in ids.items()} | {i: w for w, i in self.special.items()}
@@ -170,3 +170,16 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
 def decode(tokens: DataFrame, definition: str, ids: str = "token_ids") -> DataFrame:
     """``tokens`` with ``decoded``, the text of its packed ids; null ids give an empty text."""
     return add_columns(tokens, [ids], "decoded string", lambda packed: ([load(definition).decode(p or b"") for p in packed],))
+
+
+def round_trip(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """``docs`` with its text replaced by ``token_ids``, ``n_tokens`` and ``decoded``.
+
+    The same as :func:`encode` and then :func:`decode`, in one Python worker
+    for each task instead of two at once.
+    """
+    def compute(texts):
+        packed = [*map(load(definition).encode, texts)]
+        return packed, [len(p) // 4 for p in packed], [*map(load(definition).decode, packed)]
+
+    return add_columns(docs, [text], "token_ids binary, n_tokens bigint, decoded string", compute, drop=(text,))

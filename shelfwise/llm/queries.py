@@ -29,9 +29,7 @@ def vocabulary(folder: str | None = None) -> str:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and SHA-256 of each document's token ids, and the SHA-256 of the text decoded from them."""
-    definition = vocabulary()
-    encoded = bpe.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), definition).drop("text")
-    return bpe.decode(encoded, definition).select(
+    return bpe.round_trip(read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary()).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -56,7 +56,7 @@ class TokenTotals:
         attempt = time.time_ns()
         marks = [F.lit(version).alias("version"), F.lit(batch).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt")]
         counted = add_columns(changed.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", "lang", "text", "removed"),
-                              ["text"], "n_tokens bigint", lambda texts: ([len(ids) // 4 for ids in load(definition).encode_all(texts)],))
+                              ["text"], "n_tokens bigint", lambda texts: ([len(ids) // 4 for ids in load(definition).encode_all(texts)],), drop=("text",))
         chosen = counted.groupBy("doc_id").agg(F.max(F.struct(
             F.coalesce("removed", F.lit(False)).alias("removed"), "n_tokens", "source", "lang")).alias("c"))
         now = chosen.select("doc_id", "c.source", "c.lang", F.when(~F.col("c.removed"), F.col("c.n_tokens")).alias("n_tokens"))

@@ -81,7 +81,7 @@ def write(docs: DataFrame, definition: str, end_id: int, folder: str, doc_id: st
 
     share = min(1.0, SAMPLED_TEXTS / max(1, rows.count()))
     sample = add_columns(rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share), ["text"], "ids binary",
-                         lambda texts: (serialized(texts),))
+                         lambda texts: (serialized(texts),), drop=("text",))
     dictionary = train_dictionary([bytes(r["ids"]) for r in sample.select("ids").orderBy("doc_id").limit(2 * SAMPLED_TEXTS).collect()])
     mark = hashlib.sha256(dictionary).digest()
     files, path = fs.FileSystem.from_uri(folder)
@@ -93,7 +93,7 @@ def write(docs: DataFrame, definition: str, end_id: int, folder: str, doc_id: st
         ids = serialized(texts)
         return [codecs(dictionary)[0].compress(x) for x in ids], [len(x) // size for x in ids]
 
-    encoded = store(add_columns(rows, ["text"], "packed binary, n_tokens bigint", compress).drop("text"), "encoded")
+    encoded = store(add_columns(rows, ["text"], "packed binary, n_tokens bigint", compress, drop=("text",)), "encoded")
     total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
 
     def write_file(batches):

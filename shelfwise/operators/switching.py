@@ -17,6 +17,8 @@ over many tasks and lets adaptive execution split any skewed key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,22 +32,34 @@ BASKET_KEY = ["cid3", "user_id", "basket_day"]
 
 # ---------------------------------------------------------------- selection
 
+def sold_lines(lines: DataFrame, skus: DataFrame, start, end,
+               channels: tuple[str, ...] = ("self", "pop")) -> DataFrame:
+    """Valid lines loaded in ``[start, end]`` with a timestamp and a current SKU of the chosen channels.
+
+    Guests and lines without quantity or gross are still in: shoppers and
+    items are judged by all of them.
+    """
+    out = lines.filter((F.col("valid") == F.lit(True)) & F.col("dt").between(F.lit(start), F.lit(end))
+                       & F.col("order_ts").isNotNull())
+    return filter_channel(out, skus, end, channels)
+
+
+def usable_lines(sold: DataFrame) -> DataFrame:
+    """Lines of known users with positive quantity and gross."""
+    return sold.filter((F.col("user_id") != -1) & (F.col("qty") > 0) & (F.col("gross") > 0))
+
+
 def switching_lines(lines: DataFrame, skus: DataFrame, start, end, non_promo: bool = False,
                     full_price_ratio: float = 0.95,
                     channels: tuple[str, ...] = ("self", "pop")) -> DataFrame:
-    """Order lines that enter a switching analysis.
+    """Order lines that enter a switching analysis: the usable ones of :func:`sold_lines`.
 
-    Valid lines loaded in ``[start, end]``, of known users, with positive
-    quantity and gross, a timestamp, and a SKU of the current catalogue
-    in the chosen channels.  ``non_promo`` keeps only lines sold at
-    ``full_price_ratio`` of gross or more.
+    ``non_promo`` keeps only lines sold at ``full_price_ratio`` of gross or more.
     """
-    out = lines.filter((F.col("valid") == F.lit(True)) & F.col("dt").between(F.lit(start), F.lit(end))
-                       & (F.col("user_id") != -1) & (F.col("qty") > 0) & (F.col("gross") > 0)
-                       & F.col("order_ts").isNotNull())
+    out = usable_lines(sold_lines(lines, skus, start, end, channels))
     if non_promo:
         out = out.filter(F.col("net").isNotNull() & (F.col("net") >= F.lit(full_price_ratio) * F.col("gross")))
-    return filter_channel(out, skus, end, channels)
+    return out
 
 
 def with_item(lines: DataFrame, grain: str = "sku", brand_map: DataFrame | None = None) -> DataFrame:
@@ -323,13 +337,14 @@ def basket_lift(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def order_switching(lines: DataFrame, start, min_sales: float | None = None, min_weeks: int | None = None,
                     adjust_entropy: bool = True, adjust_lift: bool = True,
-                    scope_label: str | None = None) -> DataFrame:
+                    scope_label: str | None = None, sold: DataFrame | None = None) -> DataFrame:
     """The published switching matrix with both adjustments, as a detail table.
 
     ``lines`` carry ``item_id``.  With ``min_sales`` or ``min_weeks`` the
     switching scope is restricted to eligible items (see
-    :func:`eligible_items`); items outside it stay in baskets and basket
-    totals.  Everything is derived from one basket table.  Columns:
+    :func:`eligible_items`), judged by ``sold`` if given and else by
+    ``lines``; items outside it stay in baskets and basket totals.  All
+    else is derived from one basket table.  Columns:
     destination, source, both amounts, raw flow, ``cr``, entropy-adjusted
     flow, ``ci``, final flow, source total, probability, category and model.
     """
@@ -341,7 +356,7 @@ def order_switching(lines: DataFrame, start, min_sales: float | None = None, min
     flows = spend_flows(baskets)
     eligible = None
     if min_sales is not None or min_weeks is not None:
-        rows = basket_item_rows(baskets).withColumnRenamed("basket_day", "order_ts")
+        rows = basket_item_rows(baskets).withColumnRenamed("basket_day", "order_ts") if sold is None else sold
         eligible = eligible_items(rows, start, min_sales or 0.0, min_weeks or 1, item_col="item_id")
     scope = switching_scope(flows, eligible, item_col="item_id")
     pairs = basket_pairs(baskets)
@@ -367,3 +382,25 @@ def order_switching(lines: DataFrame, start, min_sales: float | None = None, min
         "src_amount", "dst_amount", F.col("flow").alias("raw_flow"), "cr", "entropy_flow", "ci",
         "final_flow", "src_total", "switching_prob", "cid3",
         F.lit(scope_label or "order").alias("model"))
+
+
+def eligible_order_switching(sold: DataFrame, start, to_items: Callable[[DataFrame], DataFrame] = with_item,
+                             min_sales: float = 0.0, min_weeks: int = 1, head_share: float = 1.0,
+                             min_orders: int = 1, max_orders: int | None = None) -> DataFrame:
+    """:func:`order_switching` of eligible products, items and shoppers of :func:`sold_lines`.
+
+    Shoppers count by their orders of any product in a category.  With a
+    ``head_share`` below 1, only best sellers (see :func:`head_products`)
+    stay, and items need more than ``min_sales`` of gross and ``min_weeks``
+    selling weeks among their lines, guests' included.  The defaults
+    leave nothing out.
+    """
+    shoppers = eligible_shoppers(sold, min_orders, max_orders).select("cid3", "user_id")
+    if head_share < 1:
+        sold = sold.join(head_products(sold, head_share).select("cid3", "sku_id"), ["cid3", "sku_id"], "left_semi")
+    lines = usable_lines(sold)
+    if min_orders > 1 or max_orders is not None:
+        lines = lines.join(shoppers, ["cid3", "user_id"], "left_semi")
+    # Without limits every item of a basket is eligible, which needs no second look at the lines.
+    judged = to_items(sold) if min_sales > 0 or min_weeks > 1 else None
+    return order_switching(to_items(lines), start, min_sales, min_weeks, sold=judged)

@@ -220,18 +220,21 @@ def basket_pair_lift(spark, tables_dir):
                       "n_ab", "lift", "ci")
 
 
-def _order_switching(r: Run, grain: str, min_weeks: int = 1) -> DataFrame:
-    lines = _switch_lines(r)
+def _order_switching(r: Run, grain: str, **limits) -> DataFrame:
+    sold = sw.sold_lines(r.table("order_lines"), r.table("skus"), r.start, r.end)
     if grain == "sku":
-        lines = sw.with_item(lines)
-    else:
-        lines = sw.brand_items(lines, r.table("sku_attributes"), r.table("brands"))
-    return sw.order_switching(lines, r.start, min_sales=0.0, min_weeks=min_weeks)
+        return sw.eligible_order_switching(sold, r.start, **limits)
+    brands = cat.sku_brand_map(r.table("sku_attributes"), r.table("brands"))
+    return sw.eligible_order_switching(sold, r.start, lambda lines: sw.with_item(lines, "brand", brands), **limits)
 
 
-def order_switching_sku(spark, tables_dir, min_weeks: int = 1):
-    """Published SKU switching matrix with eligibility, entropy and lift adjustments (detail table)."""
-    return _order_switching(_run(spark, tables_dir), "sku", min_weeks)
+def order_switching_sku(spark, tables_dir, **limits):
+    """SKU switching matrix with entropy and lift adjustments (detail table); published by category.
+
+    ``limits`` are those of :func:`~shelfwise.operators.switching.eligible_order_switching`.
+    """
+    out = _order_switching(_run(spark, tables_dir), "sku", **limits)
+    return _publish(out, spark, "order_switching_sku", tables_dir, ["cid3"], out.columns)
 
 
 # Separator of the category and value inside a sub-category scope key; a
@@ -266,9 +269,10 @@ def subcategory_order_switching(spark, tables_dir, attr_name: str = SUBCATEGORY_
                       *[c for c in out.columns if c not in ("cid3",)])
 
 
-def order_switching_brand(spark, tables_dir, min_weeks: int = 1):
-    """Published brand switching matrix with entropy and lift adjustments (detail table)."""
-    return _order_switching(_run(spark, tables_dir), "brand", min_weeks)
+def order_switching_brand(spark, tables_dir, **limits):
+    """The same between brands; published by category."""
+    out = _order_switching(_run(spark, tables_dir), "brand", **limits)
+    return _publish(out, spark, "order_switching_brand", tables_dir, ["cid3"], out.columns)
 
 
 # -------------------------------------------------------------------- views

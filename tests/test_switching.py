@@ -44,6 +44,21 @@ def test_worked_example_order_switching(spark):
         assert got[k] == pytest.approx(vals, abs=1e-6)
 
 
+@pytest.mark.parametrize("limits, pairs", [
+    ({}, {(A, A), (A, B), (A, C), (B, A), (B, C), (C, A), (C, B)}),
+    ({"min_orders": 3}, {(A, C), (B, C), (C, A), (C, B)}),
+    ({"max_orders": 2}, {(A, A), (A, B), (B, A)}),
+    ({"head_share": 0.85}, {(A, A), (A, B), (B, A)}),
+    ({"min_sales": 50.0}, {(A, A), (A, C), (C, A)}),
+    ({"min_weeks": 2}, {(A, A)}),
+])
+def test_each_limit_of_order_switching(spark, limits, pairs):
+    # A guest's order in another week counts for the item, but is no basket.
+    guest = frame(spark, "order_lines", [line(-1, 99, A, D[0] + dt.timedelta(days=30), 5.0)])
+    lines = example_lines(spark).drop("item_id").unionByName(guest)
+    assert set(by_pair(sw.eligible_order_switching(lines, START, **limits), [])) == pairs
+
+
 def test_theil_and_comp(spark):
     lines = example_lines(spark)
     baskets = sw.basket_table(lines)

@@ -1,4 +1,4 @@
--- Loyalty halo with the four external components, 0 when none are supplied.
+-- Loyalty halo with the four external components of the latest snapshot, 0 where a SKU has none.
 WITH p AS (
   SELECT max(dt) AS end_dt,
          CAST(date_trunc('month', max(dt)) + INTERVAL 1 MONTH - INTERVAL 1 YEAR AS DATE) AS start_dt
@@ -180,6 +180,9 @@ hfo AS (SELECT CASE WHEN snap.cid1 IN ('1100', '1137', '1174', '1211', '1248') T
        hf.alpha, hf.focus_buyers, hf.focus_sales, hf.focus_avg, hf.primary_buyers, hf.primary_sales, hf.primary_avg,
        hf.other_buyers, hf.other_sales, hf.other_avg, hf.total_sales, snap.cid1, snap.cid2, hf.cid3
 FROM hf LEFT JOIN snap USING (sku_id))
-SELECT cid3, sku_id, halo_factor AS loyal_halo, 0.0 AS old_user_halo_outside, 0.0 AS old_user_new_halo_within,
-       0.0 AS new_user_halo_outside, 0.0 AS new_user_halo_within, cid1, cid2
-FROM hfo
+SELECT hfo.cid3, hfo.sku_id, hfo.halo_factor AS loyal_halo,
+       coalesce(hc.old_user_halo_outside, 0) AS old_user_halo_outside,
+       coalesce(hc.old_user_new_halo_within, 0) AS old_user_new_halo_within,
+       coalesce(hc.new_user_halo_outside, 0) AS new_user_halo_outside,
+       coalesce(hc.new_user_halo_within, 0) AS new_user_halo_within, hfo.cid1, hfo.cid2
+FROM hfo LEFT JOIN (SELECT c.* FROM halo_components c, p WHERE c.dt = p.end_dt) hc USING (sku_id)

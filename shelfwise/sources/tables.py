@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("shop_id_2", L), ("shop_name_2", S)),
     "candidates": _schema(("web_id", I), ("sku_id", L), ("sku_name", S), ("cid3", S),
                           ("price", D), ("status", I), ("dt", DATE), ("seq", L)),
+    "halo_components": _schema(("sku_id", L), ("old_user_halo_outside", D),
+                               ("old_user_new_halo_within", D), ("new_user_halo_outside", D),
+                               ("new_user_halo_within", D), ("dt", DATE)),
 }
 
 

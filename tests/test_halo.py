@@ -101,3 +101,14 @@ def test_halo_is_at_least_one_on_test_tables(spark, data_root):
     from shelfwise.plans import jobs
     out = jobs.combined_halo(spark, f"{data_root}/sf0.001")
     assert out.filter("loyal_halo < 1").count() == 0
+
+
+def test_components_of_the_current_snapshot_are_attached(spark, data_root):
+    from shelfwise.plans import jobs
+    names = ["old_user_halo_outside", "old_user_new_halo_within", "new_user_halo_outside", "new_user_halo_within"]
+    root = f"{data_root}/sf0.001"
+    rows = spark.read.parquet(f"{root}/halo_components.parquet").filter("dt = DATE'2026-06-30'").collect()
+    current = {r["sku_id"]: [r[n] or 0.0 for n in names] for r in rows}
+    got = {r["sku_id"]: [r[n] for n in names] for r in jobs.combined_halo(spark, root).collect()}
+    assert got == {sku: current.get(sku, [0.0] * 4) for sku in got}
+    assert any(any(v) for v in got.values())

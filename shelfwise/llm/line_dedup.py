@@ -1,4 +1,4 @@
-"""Removing passages that texts repeat, by windows of three consecutive lines."""
+"""Removing passages that texts repeat, by windows of three consecutive lines or sentences."""
 
 from __future__ import annotations
 
@@ -8,54 +8,109 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import store
 
 WINDOW_LINES = 3
+#: Three sentences shorter than this together say too little to be a passage.
+SHORT_CHARS = 50
+#: One or two sentences of this length are a passage by themselves.
+LONG_CHARS = 200
+SENTENCE_END = r"(?<=[.!?])(?=\s+\S)|(?<=[。！？])(?=\s*\p{L})"
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lines: int = WINDOW_LINES) -> DataFrame:
-    """Positions of the lines that later occurrences of windows cover.
+def _let(value, body):
+    """``body`` of a value that is computed once, also where ``body`` uses it for each element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sentences(text):
+    """All sentences in order, with the number of their line, their place in it, and how many it has; joined they give the lines."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: _let(F.split(line, SENTENCE_END), lambda parts: F.transform(
+        parts, lambda part, j: F.struct(i.alias("line"), j.alias("nth"), F.size(parts).alias("of"), part.alias("text"),
+                                        F.when(j == 0, F.trim(line)).alias("whole"))))))
+
+
+def _window(kind: int, texts: list, start, end):
+    return F.struct(F.xxhash64(F.lit(kind), *texts).alias("hash"), F.hash(F.lit(kind), *texts).alias("check"),
+                    start.alias("start"), end.alias("end"))
+
+
+def _line_windows(rows, lines: int):
+    def window(filled, at):
+        parts = [F.get(filled, at + i) for i in range(lines)]
+        last = F.coalesce(*reversed(parts))
+        return _window(lines, [p["text"] for p in parts], parts[0]["at"], last["at"] + last["of"] - 1)
+
+    starts = F.filter(F.transform(rows, lambda r, at: F.struct(at.alias("at"), r["of"].alias("of"), r["whole"].alias("text"))), lambda r: r["text"] != "")
+    return _let(starts, lambda filled: F.when(F.size(filled) > 0, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(filled) - lines, F.lit(0))), lambda at: window(filled, at))).otherwise(F.array()))
 
-    One row per text that has any: ``doc_id``, ``text_hash`` and ``covered``,
-    the sorted positions (from 0) over all its later occurrences.  A window
-    is ``lines`` consecutive lines that aren't blank, compared without the
-    white space around them.  Its first occurrence is the one with the
-    smallest id, then position; a null id comes last.
-    """
-    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.cast("int").alias("at"), F.trim(line).alias("line")))
-    filled = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                         F.filter(numbered, lambda x: x["line"] != "").alias("rows")).where(F.size("rows") >= lines)
 
-    def window(at):
-        rows = [F.get("rows", at + i) for i in range(lines)]
-        texts = [r["line"] for r in rows]
-        return F.struct(F.xxhash64(*texts).alias("hash"), F.xxhash64(F.lit(lines), *reversed(texts)).alias("check"),
-                        F.array(*[r["at"] for r in rows]).alias("ats"))
+def _sentence_windows(rows):
+    def window(filled, at):
+        a, b, c = (F.get(filled, at + i) for i in range(3))
+        size = lambda r: F.coalesce(F.length(r["text"]), F.lit(0))
+        one, two, three = size(a), size(a) + size(b), size(a) + size(b) + size(c)
+        return (F.when(one >= LONG_CHARS, _window(0, [a["text"]], a["at"], a["at"]))
+                .when(two >= LONG_CHARS, _window(0, [a["text"], b["text"]], a["at"], b["at"]))
+                .when(c.isNotNull() & (three >= SHORT_CHARS), _window(0, [a["text"], b["text"], c["text"]], a["at"], c["at"])))
 
+    filled = F.filter(F.transform(rows, lambda r, at: F.struct(at.alias("at"), F.trim(r["text"]).alias("text"))), lambda r: r["text"] != "")
+    return _let(filled, lambda f: F.filter(F.transform(f, lambda _, at: window(f, at)), lambda w: w.isNotNull()))
+
+
+def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lines: int = WINDOW_LINES) -> DataFrame:
+    """Positions of the sentences that later occurrences of windows cover.
+
+    One row per text that has any: ``doc_id``, ``text_hash`` and ``covered``,
+    the positions (from 0) over all its later occurrences.  A window is
+    ``lines`` consecutive lines that aren't blank, or all of a text that has
+    fewer.  As a line can hold a whole paragraph, three consecutive
+    sentences are a window too, and so are one or two long ones.  Windows
+    are compared without the white space around lines and sentences.  The
+    first occurrence is the one with the smallest id, then position; a null
+    id comes last.
+    """
+    found = _let(_sentences(text), lambda rows: F.concat(_line_windows(rows, lines), _sentence_windows(rows)))
     windows = store(
-        filled.select("doc_id", "text_hash", F.explode(F.transform(F.sequence(F.lit(0), F.size("rows") - lines), window)).alias("w"))
+        docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.explode(found).alias("w"))
         .select("doc_id", "text_hash", "w.*"), "windows")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", F.col("ats")[0].alias("at"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start")
     repeated = store(windows.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("times"))
                      .where("times > 1").drop("times"), "repeated")
     return (windows.join(repeated, ["hash", "check"]).where(place != F.col("first"))
-            .groupBy("doc_id", "text_hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ats")))).alias("covered")))
+            .groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end")))).alias("covered")))
+
+
+def _without(rows, covered):
+    """The text left of ``rows`` and the number of lines that lost any; blank lines stay."""
+    def left(kept):
+        def part(i, k):
+            row, before = F.get(rows, i), F.get(rows, F.get(kept, F.greatest(k - 1, F.lit(0))))
+            begins = (k == 0) | (row["line"] != before["line"])
+            return F.concat(F.when(begins & (k > 0), "\n").otherwise(""), F.when(begins & (row["nth"] > 0), F.ltrim(row["text"])).otherwise(row["text"]))
+
+        return F.array_join(F.transform(kept, part), "")
+
+    numbers = F.sequence(F.lit(0), F.size(rows) - 1)
+    blank = F.filter(F.transform(rows, lambda r, at: F.when(r["whole"] == "", at)), lambda at: at.isNotNull())
+    return _let(F.array_except(covered, blank), lambda gone: F.struct(
+        _let(F.array_except(numbers, gone), left).alias("text"),
+        F.size(F.array_distinct(F.transform(gone, lambda at: F.get(rows, at)["line"]))).alias("lines")))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lines: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` with the covered lines taken out of ``text``, and their number as ``lines_removed``.
+    """``docs`` with the covered sentences taken out of ``text``, and the number of lines that lost any as ``lines_removed``.
 
-    Every line that goes also stands at an earlier place, so no line is lost
-    from the corpus.  Texts without repeated windows stay as they are, null
-    and empty ones included.  Rows equal in id and text count as one text
-    and are treated alike; rows that share an id but not the text are
+    Every sentence that goes also stands at an earlier place, so none is
+    lost from the corpus.  Texts without repeated windows stay as they are,
+    null and empty ones included.  Rows equal in id and text count as one
+    text and are treated alike; rows that share an id but not the text are
     different texts.
     """
-    covered = repeated_lines(docs, doc_id, text, lines).select(
+    covered = repeated_sentences(docs, doc_id, text, lines).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("covered").alias("_covered"))
-    split = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_covered")
     source = docs.drop("lines_removed")
     joined = source.join(covered, source[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(source[text]) == F.col("_hash")), "left")
-    return joined.select(
+    left = F.when(F.col("_covered").isNotNull(), _let(_sentences(text), lambda rows: _without(rows, F.col("_covered"))))
+    return joined.withColumn("_left", left).select(
         *[c for c in source.columns if c != text],
-        F.when(F.col("_covered").isNull(), F.col(text))
-        .otherwise(F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")).alias(text),
-        F.coalesce(F.size("_covered"), F.lit(0)).alias("lines_removed")).select(*source.columns, "lines_removed")
+        F.when(F.col("_covered").isNull(), F.col(text)).otherwise(F.col("_left.text")).alias(text),
+        F.coalesce("_left.lines", F.lit(0)).alias("lines_removed")).select(*source.columns, "lines_removed")

@@ -51,6 +51,16 @@ def test_later_windows_lose_their_lines(spark):
                           (7, "", 4), (7, "", 4), (99, "", 3)], key=str)
 
 
+def test_passages_within_lines_and_short_texts_lose_their_repeats(spark):
+    one, two, three = "The first part of a notice.", "Its second part is here.", "And this part ends it!"
+    long = " ".join(f"word{i}" for i in range(60)) + "."
+    rows = [(1, f"Start. {one} {two} {three} More."), (2, f"Other. {one} {two} {three} End.\nlast"), (3, f"{one} {two} {three}\n\nrest"),
+            (4, f"Ahead. {long}"), (5, f"{long} Behind."), (6, "a\nb"), (7, "a\nb"), (8, "a\nc"), (9, "No. No. No. x"), (10, "No. No. No. y")]
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    want = {i: (text, 0) for i, text in rows}
+    assert got == want | {2: ("Other. End.\nlast", 1), 3: ("\nrest", 1), 5: ("Behind.", 1), 7: ("", 2)}
+
+
 def test_fingerprints_by_definition():
     text = "The cat\tsat ON the mat\x0bÄnd the CAT sat"
     words = "the cat sat on the mat Änd the cat sat".split(" ")

@@ -27,9 +27,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, words=4, most=4)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the smallest id, then text hash.
+
+    Rows without an id come last in their group, and stay if nothing else is like them.
+    """
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    found = simhash.near_duplicates(rows, words=4, most=4, doc_id="_row")
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from shelfwise.llm import language_id, line_dedup, queries, simhash, source_mix, url_filter
 from shelfwise.llm.components import components
 from shelfwise.llm.tables import read
@@ -97,6 +98,13 @@ def test_groups_of_documents(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    once, twice, unnamed = "a text that was loaded once", "some other words came in twice", "nobody gave these words any id"
+    rows = [(1, once), (2, twice), (2, twice), (3, twice), (None, unnamed), (None, unnamed), (None, once), (4, "first of two under one id"), (4, "quite different content here below")]
+    got = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[1], rows[4], *rows[7:]], key=str)
+
+
 def test_rates_meet_targets_and_copies_follow(spark):
     # Invented texts whose words give their domain away.
     docs = spark.createDataFrame([(i, ("good fine " if i % 4 else "bad awful ") * 5) for i in range(400)] + [(None, None), (1000, "")], DOCS)

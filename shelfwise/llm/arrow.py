@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
@@ -36,7 +37,7 @@ def add_columns(df: DataFrame, inputs: list[str], added: str, compute: Callable[
     kept = [c for c in df.columns if c.lower() not in gone]
     source = df.select(*kept, *[c for c in df.columns if c.lower() in gone and c in inputs])
     schema = StructType([df.schema[c] for c in kept] + fields)
-    types = [ARROW_TYPES[f.dataType.simpleString()] for f in fields]
+    types = [ARROW_TYPES.get(f.dataType.simpleString()) or to_arrow_type(f.dataType) for f in fields]
 
     def run(batches):
         for batch in batches:

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, language_id, line_dedup, simhash, source_mix, token_files, url_filter, vector_dedup, vector_search
-from shelfwise.llm.tables import new_folder, read
+from shelfwise.llm import bpe, conversation_repair, language_id, line_dedup, personal_data, simhash, source_mix, token_files, url_filter, vector_dedup, vector_search
+from shelfwise.llm.tables import new_folder, read, store
 
 VOCABULARY = "word_bpe_49k.json"
 ALLOWED = ["example.net/en/", "org/fr/"]
@@ -91,3 +91,20 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     mixed = source_mix.mix(docs, document_domains(spark, tables_dir), DOMAIN_SHARES)
     return mixed.select("doc_id", "n_words", *[F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(DOMAIN_SHARES)], "rate", "copies")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and the SHA-256 of the repaired text for each conversation of ``turns``."""
+    plans = store(conversation_repair.plan(turns), "repair-plans")
+    hashes = conversation_repair.digests(conversation_repair.repaired(turns, plans)).select(F.col("conv_id").alias("id"), "sha256")
+    return plans.join(hashes, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        *plans.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: how often each basic kind occurs, and the places of all findings."""
+    found = personal_data.detect(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    basic = F.filter("findings", lambda f: f["basic"])
+    places = lambda of: F.array_join(F.transform(of, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    counts = [F.size(F.filter(basic, lambda f, k=kind: f["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.BASIC]
+    return found.select("doc_id", *counts, F.sha2(places(basic), 256).alias("base_sha256"), places("findings").alias("spans"))

@@ -106,5 +106,5 @@ def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.detect(read(spark, tables_dir, "documents").select("doc_id", "text"))
     basic = F.filter("findings", lambda f: f["basic"])
     places = lambda of: F.array_join(F.transform(of, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
-    counts = [F.size(F.filter(basic, lambda f, k=kind: f["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.BASIC]
-    return found.select("doc_id", *counts, F.sha2(places(basic), 256).alias("base_sha256"), places("findings").alias("spans"))
+    times = lambda kind: F.size(F.filter(basic, lambda f: f["kind"] == kind)).cast("bigint")
+    return found.select("doc_id", *[times(kind).alias(f"n_{kind}") for kind in personal_data.BASIC], F.sha2(places(basic), 256).alias("base_sha256"), places("findings").alias("spans"))

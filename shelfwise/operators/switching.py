@@ -1,6 +1,7 @@
 """Substitution from consecutive baskets: where a shopper's next basket goes.
 
-A basket is one user's lines of one category on one calendar day.  For
+A basket is one user's lines of one category on one calendar day, or of
+one order (see :data:`ORDER`).  For
 each item of a basket (amount ``a`` of basket total ``A``) and each item
 of the same user's next basket in that category (``b`` of ``B``) the
 transition adds ``(a/A)(b/B)(A+B)`` to ``flow(src, dst)``.  Flows can be
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import money, money_sum
@@ -29,6 +30,14 @@ from shelfwise.sources.storage import materialize
 
 BASKET_KEY = ["cid3", "user_id", "basket_day"]
 
+# What makes one basket and orders a user's baskets in time.
+DAY, ORDER = "day", "order"
+
+
+def basket_mark(basket: str) -> Column:
+    """The calendar day, or the order's time and then its number."""
+    return {DAY: F.to_date("order_ts"), ORDER: F.struct("order_ts", "parent_order_id")}[basket]
+
 
 # ---------------------------------------------------------------- selection
 
@@ -145,27 +154,26 @@ def basket_items(lines: DataFrame) -> DataFrame:
             .agg(F.sum("qty").alias("units"), money_sum("gross").alias("gross")))
 
 
-def basket_table(lines: DataFrame) -> DataFrame:
+def basket_table(lines: DataFrame, basket: str = DAY) -> DataFrame:
     """One row per basket: its items with their gross, its total, its parent orders, its number and the next basket.
 
     The item list of a basket is bounded by what one user buys in one
-    category on one day, and the ``lead`` window runs over one user's
-    baskets in one category, at most one per day of the window.  Every
-    switching measure is derived from this one table, so the order lines
-    are read and aggregated once.
+    category at a time, and the ``lead`` window runs over one user's
+    baskets in one category.  Every switching measure is derived from this
+    one table, so the order lines are read and aggregated once.
     """
-    items = (lines.withColumn("basket_day", F.to_date("order_ts"))
-             .groupBy(*BASKET_KEY, "item_id").agg(F.sum(money("gross")).alias("_g"),
-                                                  F.collect_set("parent_order_id").alias("_p")))
-    baskets = items.groupBy(*BASKET_KEY).agg(
+    key = ["cid3", "user_id", "basket"]
+    items = (lines.withColumn("basket", basket_mark(basket))
+             .groupBy(*key, "item_id").agg(F.sum(money("gross")).alias("_g"), F.collect_set("parent_order_id").alias("_p"),
+                                           F.min(F.to_date("order_ts")).alias("_day")))
+    baskets = items.groupBy(*key).agg(
         F.collect_list(F.struct(F.col("item_id"), F.col("_g").cast("double").alias("gross"))).alias("items"),
-        F.sum("_g").cast("double").alias("basket_gross"),
+        F.sum("_g").cast("double").alias("basket_gross"), F.min("_day").alias("basket_day"),
         F.array_distinct(F.flatten(F.collect_list("_p"))).alias("parents"))
-    w = Window.partitionBy("cid3", "user_id").orderBy("basket_day")
-    return (baskets.withColumn("basket_no", F.row_number().over(w).cast("long"))
-            .withColumn("next_day", F.lead("basket_day").over(w))
-            .withColumn("next_items", F.lead("items").over(w))
-            .withColumn("next_gross", F.lead("basket_gross").over(w)))
+    w = Window.partitionBy("cid3", "user_id").orderBy("basket")
+    return baskets.select(
+        *BASKET_KEY, "items", "basket_gross", "parents", F.row_number().over(w).cast("long").alias("basket_no"),
+        F.lead("items").over(w).alias("next_items"), F.lead("basket_gross").over(w).alias("next_gross"))
 
 
 def sequence_baskets(items: DataFrame) -> DataFrame:
@@ -315,35 +323,47 @@ def entropy_ratio(pairs: DataFrame, concentration: DataFrame, scope: DataFrame)
         (F.sum(w * F.col("comp")) / F.sum(F.col("a") + F.col("b"))).alias("cr"))
 
 
-def basket_lift(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Lift of two items sharing a basket and the damping ``ci`` derived from it.
+def pair_counts(pairs: DataFrame, concentration: DataFrame | None = None) -> DataFrame:
+    """Baskets that hold both items of a pair and, given shoppers' concentration, the pair's complementarity rate.
+
+    Within the scope that ``concentration`` was made for, the rate is that
+    of :func:`entropy_ratio`; both measures take one pass over the pairs.
+    """
+    if concentration is None:
+        return pairs.groupBy("cid3", "src", "dst").agg(F.count(F.lit(1)).alias("n_ab"))
+    p = pairs.join(concentration.select("cid3", "user_id", "comp"), ["cid3", "user_id"], "left")
+    rate = F.sum(2 * F.col("a") * F.col("b") / F.col("basket_gross") * F.col("comp")) / F.sum(
+        F.when(F.col("comp").isNotNull(), F.col("a") + F.col("b")))
+    return p.groupBy("cid3", "src", "dst").agg(F.count(F.lit(1)).alias("n_ab"), rate.alias("cr"))
+
+
+def basket_lift(baskets: DataFrame, counted: DataFrame) -> DataFrame:
+    """``counted`` pairs (see :func:`pair_counts`) with their lift and the damping ``ci`` derived from it.
 
     ``lift = n_ab N / (n_a n_b)`` with basket counts and ``N`` the distinct
     parent orders of the category's lines in the analysis (at brand grain,
     the lines of SKUs that have a brand); ``ci = min(0, (1 - lift^2) / (1 + lift^2))``.
     """
     na = basket_item_rows(baskets).groupBy("cid3", "item_id").agg(F.count(F.lit(1)).alias("n_a"))
-    nab = pairs.groupBy("cid3", "src", "dst").agg(F.count(F.lit(1)).alias("n_ab"))
     big_n = (baskets.select("cid3", F.explode("parents").alias("parent_order_id")).distinct()
              .groupBy("cid3").agg(F.count(F.lit(1)).alias("n_orders")))
-    j = (nab.join(na.select("cid3", F.col("item_id").alias("src"), F.col("n_a").alias("n_src")), ["cid3", "src"])
+    j = (counted.join(na.select("cid3", F.col("item_id").alias("src"), F.col("n_a").alias("n_src")), ["cid3", "src"])
          .join(na.select("cid3", F.col("item_id").alias("dst"), F.col("n_a").alias("n_dst")), ["cid3", "dst"])
          .join(big_n, "cid3"))
     lift = F.col("n_ab").cast("double") * F.col("n_orders") / (F.col("n_src").cast("double") * F.col("n_dst"))
-    j = j.withColumn("lift", lift)
     ci = F.least(F.lit(0.0), (1 - F.col("lift") ** 2) / (1 + F.col("lift") ** 2))
-    return j.withColumn("ci", ci).select("cid3", "src", "dst", "n_ab", "lift", "ci")
+    return j.withColumn("lift", lift).withColumn("ci", ci).drop("n_src", "n_dst", "n_orders")
 
 
 def order_switching(lines: DataFrame, start, min_sales: float | None = None, min_weeks: int | None = None,
                     adjust_entropy: bool = True, adjust_lift: bool = True,
-                    scope_label: str | None = None, sold: DataFrame | None = None) -> DataFrame:
+                    scope_label: str | None = None, sold: DataFrame | None = None, basket: str = DAY) -> DataFrame:
     """The published switching matrix with both adjustments, as a detail table.
 
-    ``lines`` carry ``item_id``.  With ``min_sales`` or ``min_weeks`` the
-    switching scope is restricted to eligible items (see
-    :func:`eligible_items`), judged by ``sold`` if given and else by
-    ``lines``; items outside it stay in baskets and basket totals.  All
+    ``lines`` carry ``item_id``.  With ``min_sales`` above 0 or
+    ``min_weeks`` above 1 the switching scope is restricted to eligible
+    items (see :func:`eligible_items`), judged by ``sold`` if given and else
+    by ``lines``; items outside it stay in baskets and basket totals.  All
     else is derived from one basket table.  Columns:
     destination, source, both amounts, raw flow, ``cr``, entropy-adjusted
     flow, ``ci``, final flow, source total, probability, category and model.
@@ -352,29 +372,20 @@ def order_switching(lines: DataFrame, start, min_sales: float | None = None, min
     # read the basket table; a reliable checkpoint (shared folder) stores it
     # once instead of re-reading and re-aggregating the order lines for
     # each of them, and retries after a lost executor re-read its files.
-    baskets = materialize(basket_table(lines))
+    baskets = materialize(basket_table(lines, basket))
     flows = spend_flows(baskets)
     eligible = None
-    if min_sales is not None or min_weeks is not None:
+    if (min_sales or 0) > 0 or (min_weeks or 1) > 1:  # every item sold for money in some week passes lower limits
         rows = basket_item_rows(baskets).withColumnRenamed("basket_day", "order_ts") if sold is None else sold
         eligible = eligible_items(rows, start, min_sales or 0.0, min_weeks or 1, item_col="item_id")
-    scope = switching_scope(flows, eligible, item_col="item_id")
-    pairs = basket_pairs(baskets)
     out = flows
-    if adjust_entropy:
-        conc = shopper_concentration(baskets, scope)
-        out = out.join(entropy_ratio(pairs, conc, scope), ["cid3", "src", "dst"], "left")
-    else:
-        out = out.withColumn("cr", F.lit(None).cast("double"))
-    out = out.withColumn("cr", F.coalesce("cr", F.lit(0.0)))
-    out = out.withColumn("entropy_flow", F.col("flow") * (1 + F.col("cr")))
-    if adjust_lift:
-        out = out.join(basket_lift(baskets, pairs).select("cid3", "src", "dst", "ci"),
-                       ["cid3", "src", "dst"], "left")
-    else:
-        out = out.withColumn("ci", F.lit(None).cast("double"))
-    out = out.withColumn("ci", F.coalesce("ci", F.lit(0.0)))
-    out = out.withColumn("final_flow", F.col("entropy_flow") * (1 + F.col("ci")))
+    if adjust_entropy or adjust_lift:
+        conc = shopper_concentration(baskets, switching_scope(flows, eligible, item_col="item_id")) if adjust_entropy else None
+        out = out.join(basket_lift(baskets, pair_counts(basket_pairs(baskets), conc)), ["cid3", "src", "dst"], "left")
+    out = (out.withColumn("cr", F.coalesce("cr", F.lit(0.0)) if adjust_entropy else F.lit(0.0))
+           .withColumn("ci", F.coalesce("ci", F.lit(0.0)) if adjust_lift else F.lit(0.0))
+           .withColumn("entropy_flow", F.col("flow") * (1 + F.col("cr")))
+           .withColumn("final_flow", F.col("entropy_flow") * (1 + F.col("ci"))))
     el = None if eligible is None else eligible.select("cid3", "item_id")
     out = normalise_flows(out, el, "final_flow")
     return out.select(
@@ -386,7 +397,7 @@ def order_switching(lines: DataFrame, start, min_sales: float | None = None, min
 
 def eligible_order_switching(sold: DataFrame, start, to_items: Callable[[DataFrame], DataFrame] = with_item,
                              min_sales: float = 0.0, min_weeks: int = 1, head_share: float = 1.0,
-                             min_orders: int = 1, max_orders: int | None = None) -> DataFrame:
+                             min_orders: int = 1, max_orders: int | None = None, basket: str = DAY) -> DataFrame:
     """:func:`order_switching` of eligible products, items and shoppers of :func:`sold_lines`.
 
     Shoppers count by their orders of any product in a category.  With a
@@ -403,4 +414,4 @@ def eligible_order_switching(sold: DataFrame, start, to_items: Callable[[DataFra
         lines = lines.join(shoppers, ["cid3", "user_id"], "left_semi")
     # Without limits every item of a basket is eligible, which needs no second look at the lines.
     judged = to_items(sold) if min_sales > 0 or min_weeks > 1 else None
-    return order_switching(to_items(lines), start, min_sales, min_weeks, sold=judged)
+    return order_switching(to_items(lines), start, min_sales, min_weeks, sold=judged, basket=basket)

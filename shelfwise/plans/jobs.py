@@ -215,7 +215,7 @@ def pair_entropy_ratio(spark, tables_dir):
 def basket_pair_lift(spark, tables_dir):
     """Lift of SKU pairs sharing a basket and the damping derived from it."""
     _, baskets = _sku_parts(_run(spark, tables_dir))
-    out = sw.basket_lift(baskets, sw.basket_pairs(baskets))
+    out = sw.basket_lift(baskets, sw.pair_counts(sw.basket_pairs(baskets)))
     return out.select("cid3", F.col("src").alias("src_sku_id"), F.col("dst").alias("dst_sku_id"),
                       "n_ab", "lift", "ci")
 

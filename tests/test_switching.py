@@ -97,7 +97,7 @@ def test_selling_weeks_count_from_start(spark):
 def test_lift_matches_definition(spark):
     lines = example_lines(spark)
     baskets = sw.basket_table(lines)
-    lift = sw.basket_lift(baskets, sw.basket_pairs(baskets))
+    lift = sw.basket_lift(baskets, sw.pair_counts(sw.basket_pairs(baskets)))
     got = {(r["src"], r["dst"]): (r["n_ab"], r["lift"], r["ci"]) for r in lift.collect()}
     assert got[(A, B)] == pytest.approx((2, 7 * 2 / 12, -0.152941), abs=1e-6)
     assert got[(A, B)] == got[(B, A)]

@@ -100,19 +100,41 @@ def describe_scopes(scopes: DataFrame) -> DataFrame:
         *[c for c in ("start", "end", "parent_scope_id") if c in scopes.columns])
 
 
-def merge_categories(facts: DataFrame, merge_map: DataFrame) -> DataFrame:
+def joint_categories(tree: DataFrame) -> DataFrame:
+    """One row per second-level category that joins all its third-level ones.
+
+    ``joint`` is the smallest member code, a short key for grouping facts;
+    ``merged_cid3`` and ``merged_name`` join the members' codes and names
+    with hyphens in order of the codes, and ``members`` lists the codes.
+    """
+    listed = tree.groupBy("cid1", "cid2").agg(F.sort_array(F.collect_list(F.struct("cid3", "cid3_name"))).alias("m"))
+    return listed.select("cid1", "cid2", F.col("m")[0]["cid3"].alias("joint"), F.array_join("m.cid3", "-").alias("merged_cid3"),
+                         F.array_join("m.cid3_name", "-").alias("merged_name"), F.col("m.cid3").alias("members"))
+
+
+def into_joint(facts: DataFrame, joint: DataFrame) -> DataFrame:
+    """``facts`` moved to the joint categories of :func:`joint_categories`, with ``joint`` as their ``cid3``.
+
+    Facts whose category is in none have no ``cid3`` afterwards.
+    """
+    codes = joint.select(F.explode("members").alias("member_cid3"), "cid1", "cid2", F.col("joint").alias("cid3"))
+    return merge_categories(facts, codes, keep_unlisted=False)
+
+
+def merge_categories(facts: DataFrame, merge_map: DataFrame, keep_unlisted: bool = True) -> DataFrame:
     """Rewrite member category codes to a merged scope's joined code.
 
     ``merge_map`` has ``member_cid3`` and the joined ``cid1``, ``cid2``,
-    ``cid3`` codes; facts of unlisted categories keep their codes.  The map
-    is one row per member category, so it is broadcast.
+    ``cid3`` codes; facts of unlisted categories keep their codes, or lose
+    their ``cid3`` without ``keep_unlisted``.  The map is one row per member
+    category, so it is broadcast.
     """
     m = merge_map.select(F.col("member_cid3").alias("cid3"), F.col("cid1").alias("_m1"),
                          F.col("cid2").alias("_m2"), F.col("cid3").alias("_m3"))
     j = facts.join(F.broadcast(m), "cid3", "left")
     return (j.withColumn("cid1", F.coalesce("_m1", "cid1"))
              .withColumn("cid2", F.coalesce("_m2", "cid2"))
-             .withColumn("cid3", F.coalesce("_m3", "cid3"))
+             .withColumn("cid3", F.coalesce("_m3", "cid3") if keep_unlisted else F.col("_m3"))
              .drop("_m1", "_m2", "_m3"))
 
 

@@ -24,6 +24,18 @@ def valid_order_lines(lines: DataFrame, start, end, categories: DataFrame | None
     return out
 
 
+def lines_of_scopes(lines: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Valid lines of each scope's category, loaded within the scope's own inclusive dates, with its ``scope_id``.
+
+    ``scopes`` has ``scope_id``, ``cid3``, ``start`` and ``end``.  A scope
+    of several categories has a row for each; a line stands once for every
+    scope it belongs to.
+    """
+    s = scopes.select("scope_id", F.col("cid3").alias("_cid3"), F.col("start").alias("_start"), F.col("end").alias("_end"))
+    valid = lines.filter(F.col("valid") == F.lit(True))
+    return valid.join(s, (valid["cid3"] == s["_cid3"]) & valid["dt"].between(s["_start"], s["_end"])).drop("_cid3", "_start", "_end")
+
+
 def order_day(col: str = "order_ts"):
     """Calendar day of an order timestamp."""
     return F.to_date(F.col(col))

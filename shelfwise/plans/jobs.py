@@ -37,8 +37,8 @@ def _run(spark: SparkSession, tables_dir: str, **kw) -> Run:
     return Run(spark, tables_dir, **kw)
 
 
-def _publish(df: DataFrame, spark: SparkSession, job: str, tables_dir: str, keys: list[str],
-             columns: list[str]) -> DataFrame:
+def publish(df: DataFrame, spark: SparkSession, job: str, tables_dir: str, keys: list[str],
+            columns: list[str]) -> DataFrame:
     """Write ``df`` partitioned by ``keys`` into the job's shared folder (replacing only
     those partitions) and return the rows of this run.
 
@@ -55,7 +55,7 @@ def _publish(df: DataFrame, spark: SparkSession, job: str, tables_dir: str, keys
 def _publish_dated(df: DataFrame, spark: SparkSession, job: str, tables_dir: str, run_date,
                    columns: list[str]) -> DataFrame:
     """Publish ``df`` as the run date's partition only and return that partition."""
-    out = _publish(df.withColumn("dt", F.lit(run_date)), spark, job, tables_dir, ["dt"], columns + ["dt"])
+    out = publish(df.withColumn("dt", F.lit(run_date)), spark, job, tables_dir, ["dt"], columns + ["dt"])
     return out.filter(F.col("dt") == F.lit(run_date)).select(*columns)
 
 
@@ -176,7 +176,7 @@ def sku_switching_unadjusted(spark, tables_dir):
     r = _run(spark, tables_dir)
     out = sw.unadjusted_switching(sw.with_item(_switch_lines(r)), "sku")
     cols = ["cid3", "src_sku_id", "dst_sku_id", "flow", "switching_prob"]
-    return _publish(out, spark, "sku_switching_unadjusted", tables_dir, ["cid3"], cols)
+    return publish(out, spark, "sku_switching_unadjusted", tables_dir, ["cid3"], cols)
 
 
 def full_price_sku_switching(spark, tables_dir, full_price_ratio: float = 0.95):
@@ -193,7 +193,7 @@ def brand_switching_unadjusted(spark, tables_dir):
     lines = sw.brand_items(_switch_lines(r), r.table("sku_attributes"), r.table("brands"))
     out = sw.unadjusted_switching(lines, "brand")
     cols = ["cid3", "src_brand_id", "dst_brand_id", "flow", "switching_prob"]
-    return _publish(out, spark, "brand_switching_unadjusted", tables_dir, ["cid3"], cols)
+    return publish(out, spark, "brand_switching_unadjusted", tables_dir, ["cid3"], cols)
 
 
 def shopper_theil_index(spark, tables_dir):
@@ -234,7 +234,7 @@ def order_switching_sku(spark, tables_dir, **limits):
     ``limits`` are those of :func:`~shelfwise.operators.switching.eligible_order_switching`.
     """
     out = _order_switching(_run(spark, tables_dir), "sku", **limits)
-    return _publish(out, spark, "order_switching_sku", tables_dir, ["cid3"], out.columns)
+    return publish(out, spark, "order_switching_sku", tables_dir, ["cid3"], out.columns)
 
 
 # Separator of the category and value inside a sub-category scope key; a
@@ -272,7 +272,7 @@ def subcategory_order_switching(spark, tables_dir, attr_name: str = SUBCATEGORY_
 def order_switching_brand(spark, tables_dir, **limits):
     """The same between brands; published by category."""
     out = _order_switching(_run(spark, tables_dir), "brand", **limits)
-    return _publish(out, spark, "order_switching_brand", tables_dir, ["cid3"], out.columns)
+    return publish(out, spark, "order_switching_brand", tables_dir, ["cid3"], out.columns)
 
 
 # -------------------------------------------------------------------- views
@@ -290,7 +290,7 @@ def view_switching_sku(spark, tables_dir):
     out = cs.view_switching(counts, "sku_id").select(
         "cid3", F.col("src").alias("src_sku_id"), F.col("dst").alias("dst_sku_id"), "pair_count", "switching_prob")
     cols = ["cid3", "src_sku_id", "dst_sku_id", "pair_count", "switching_prob"]
-    published = _publish(out.withColumn("model", F.lit("log")), spark, "view_switching_sku", tables_dir,
+    published = publish(out.withColumn("model", F.lit("log")), spark, "view_switching_sku", tables_dir,
                          ["model", "cid3"], cols + ["model"])
     return published.filter(F.col("model") == "log").select(*cols)
 
@@ -364,33 +364,36 @@ def volume_peers(spark, tables_dir, band: int = 10):
 
 # --------------------------------------------------------------------- halo
 
-def _halo_lines(r: Run) -> DataFrame:
+def halo_lines(r: Run) -> DataFrame:
     return ha.halo_order_lines(r.table("order_lines"), r.table("skus"), r.start, r.end)
 
 
 def halo_order_lines(spark, tables_dir):
     """First-party lines of the last year with current categories, one per line key."""
-    return _halo_lines(_run(spark, tables_dir))
+    return halo_lines(_run(spark, tables_dir))
 
 
 def core_customers(spark, tables_dir, core_share: float = 0.8):
     """Customers making up the top share of cumulative cover spend."""
-    return ha.core_customers(_halo_lines(_run(spark, tables_dir)), core_share)
+    return ha.core_customers(halo_lines(_run(spark, tables_dir)), core_share)
 
 
 def approx_core_customers(spark, tables_dir, core_share: float = 0.8):
     """Core customers from bucket totals, exact except next to the threshold."""
-    return ha.approx_core_customers(_halo_lines(_run(spark, tables_dir)), core_share)
+    return ha.approx_core_customers(halo_lines(_run(spark, tables_dir)), core_share)
 
 
-def _halo_parts(r: Run):
+def halo_parts(halo_lines: DataFrame):
     """Lines, core users, affinity, segments and segment sales of a halo run.
 
+    Lines without a category count towards a customer's spend only.
+
     Each is read by several later steps, so the multi-use ones are
     materialized once in the shared checkpoint folder.
     """
-    lines = materialize(_halo_lines(r))
+    lines = materialize(halo_lines)
     core = ha.core_customers(lines)
+    lines = lines.filter(F.col("cid3").isNotNull())
     aff = materialize(ha.category_affinity(lines, core))
     seg = materialize(ha.customer_segments(aff))
     sales = materialize(ha.segment_sales(lines, seg))
@@ -400,19 +403,19 @@ def _halo_parts(r: Run):
 def category_affinity(spark, tables_dir):
     """Core customers' spend, baskets and orders per SKU and their category share."""
     r = _run(spark, tables_dir)
-    lines = _halo_lines(r)
+    lines = halo_lines(r)
     return ha.category_affinity(lines, ha.core_customers(lines))
 
 
 def customer_segments(spark, tables_dir):
     """Focus and primary segments of each category's core customers."""
-    _, _, _, seg, _ = _halo_parts(_run(spark, tables_dir))
+    _, _, _, seg, _ = halo_parts(halo_lines(_run(spark, tables_dir)))
     return seg
 
 
 def segment_sales(spark, tables_dir):
     """Sales, buyers and sales per buyer by SKU and segment."""
-    _, _, _, _, sales = _halo_parts(_run(spark, tables_dir))
+    _, _, _, _, sales = halo_parts(halo_lines(_run(spark, tables_dir)))
     return sales
 
 
@@ -424,19 +427,19 @@ def _loss(r: Run, sales: DataFrame) -> DataFrame:
 def loss_probability(spark, tables_dir):
     """Loss probability of each SKU sold: squared switching diagonal with a sales-weighted fallback."""
     r = _run(spark, tables_dir)
-    _, _, _, _, sales = _halo_parts(r)
+    _, _, _, _, sales = halo_parts(halo_lines(r))
     return _loss(r, sales)
 
 
 def expected_loss(spark, tables_dir):
     """Expected cover spend lost per focus customer and SKU if the SKU goes."""
     r = _run(spark, tables_dir)
-    _, _, aff, seg, sales = _halo_parts(r)
+    _, _, aff, seg, sales = halo_parts(halo_lines(r))
     return ha.expected_loss(aff, seg, _loss(r, sales))
 
 
 def _halo_factor(r: Run, fill_segments: bool = False) -> DataFrame:
-    lines, _, aff, seg, sales = _halo_parts(r)
+    _, _, aff, seg, sales = halo_parts(halo_lines(r))
     losses = ha.expected_loss(aff, seg, _loss(r, sales))
     out = ha.halo_factor(losses, sales, fill_segments)
     names = cat.current_skus(r.table("skus"), r.end).select("sku_id", "cid1", "cid2")
@@ -451,8 +454,8 @@ def halo_factor(spark, tables_dir, fill_segments: bool = False):
     """Halo factor per category and SKU with segment sales; published by category."""
     r = _run(spark, tables_dir)
     out = _halo_factor(r, fill_segments)
-    return _publish(out.withColumn("dt", F.lit(r.end)), spark, "halo_factor", tables_dir, ["dt", "cid3"],
-                    out.columns)
+    return publish(out.withColumn("dt", F.lit(r.end)), spark, "halo_factor", tables_dir, ["dt", "cid3"],
+                   out.columns)
 
 
 def combined_halo(spark, tables_dir, components: DataFrame | None = None):
@@ -621,8 +624,8 @@ def profit_rate_prediction(spark, tables_dir, n_trials: int = 4, seed: int = 101
     r = _run(spark, tables_dir)
     observed = pm.observed_profit_rate(r.table("profit_ledger"), r.start, r.end)
     out, _ = _prediction(r, _rate_labels(r), observed, "profit_rate", n_trials, seed)
-    return _publish(out, spark, "profit_rate_prediction", tables_dir, ["cid3"],
-                    ["sku_id", "web_id", "profit_rate", "source"])
+    return publish(out, spark, "profit_rate_prediction", tables_dir, ["cid3"],
+                   ["sku_id", "web_id", "profit_rate", "source"])
 
 
 def net_profit_prediction(spark, tables_dir, n_trials: int = 4, seed: int = 101):

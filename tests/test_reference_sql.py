@@ -3,14 +3,15 @@
 import pytest
 
 import compare
-from shelfwise.plans import jobs
+from shelfwise.plans import jobs, scopes
 from shelfwise.plans import sql as reference_sql
 
 
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_job_matches_reference_sql(spark, data_root, name):
     root = f"{data_root}/sf0.001"
-    got = getattr(jobs, name)(spark, root).toPandas()
+    job = getattr(jobs, name, None) or getattr(scopes, name)
+    got = job(spark, root).toPandas()
     want = compare.run_sql(root, name)
     assert not compare.diff(got, want)
 

@@ -10,22 +10,18 @@ local fit per category.
 
 from __future__ import annotations
 
-import logging
 import random
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import normalise_value, unit_hash
 from shelfwise.operators import features as fe
+from shelfwise.operators.forest_search import fit_forest, trial_errors
 from shelfwise.sources.storage import materialize
 
-log = logging.getLogger(__name__)
-
-
 # ------------------------------------------------------------------- labels
 
 def _ledger_window(ledger: DataFrame, start, end) -> DataFrame:
@@ -165,20 +161,20 @@ DEPTH_RANGE = (1, 10)
 LEAF_RANGE = (1, 4)
 
 
-def sample_trials(n_trials: int, seed: int = 101, max_trees: int = TREE_RANGE[1]) -> list[dict]:
+def sample_trials(n_trials: int, seed: int = 101) -> list[dict]:
     """A seeded random sample of forest settings from the search space."""
     rng = random.Random(seed)
-    out = []
-    for _ in range(n_trials):
-        out.append({"numTrees": rng.randint(TREE_RANGE[0], min(max_trees, TREE_RANGE[1])),
-                    "maxDepth": rng.randint(*DEPTH_RANGE),
-                    "minInstancesPerNode": rng.randint(*LEAF_RANGE)})
-    return out
+    return [{"numTrees": rng.randint(*TREE_RANGE), "maxDepth": rng.randint(*DEPTH_RANGE),
+             "minInstancesPerNode": rng.randint(*LEAF_RANGE)} for _ in range(n_trials)]
+
+
+#: Used until a search has found better ones for the data at hand.
+STANDARD_SETTINGS = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 2}
 
 
 @dataclass
-class TuneResult:
-    """Outcome of a search: the refitted model, its settings and errors of every trial."""
+class Forest:
+    """A fitted forest, its settings, and its holdout error beside that of predicting the training mean."""
     model: object
     params: dict
     holdout_mape: float | None
@@ -186,34 +182,30 @@ class TuneResult:
     trials: list[dict] = field(default_factory=list)
 
 
-def fit_forest(train: DataFrame, params: dict, label: str = "label", seed: int = 101):
-    rf = RandomForestRegressor(featuresCol="features", labelCol=label, seed=seed,
-                               featureSubsetStrategy="all", maxBins=64, **params)
-    return rf.fit(train)
+def measured_forest(train: DataFrame, holdout: DataFrame, params: dict, label: str = "label", seed: int = 101) -> Forest:
+    """Fit a forest on ``train`` and measure it on ``holdout``."""
+    mean = train.select(F.avg(label)).first()[0]
+    baseline = mape(holdout.withColumn("prediction", F.lit(mean)), label) if mean is not None else None
+    model = fit_forest(train, params, label, seed)
+    return Forest(model, params, mape(model.transform(holdout), label), baseline)
 
 
-def tune_forest(train: DataFrame, holdout: DataFrame, label: str = "label", n_trials: int = 4,
-                seed: int = 101, max_trees: int = 60) -> TuneResult:
-    """Pick the settings with the lowest holdout MAPE; the chosen model is the one fitted on ``train``.
+def tune_forest(train: DataFrame, holdout: DataFrame, label: str = "label", n_trials: int = 100,
+                seed: int = 101) -> Forest:
+    """Pick the settings with the lowest holdout MAPE, and fit them once more on ``train``.
 
-    The baseline is the MAPE of predicting the training mean.
+    All trials are measured on a few large forests (see
+    :mod:`shelfwise.operators.forest_search`).
     """
-    train = train.persist()
-    holdout = holdout.persist()
-    mean = train.select(F.avg(label)).first()[0]
-    baseline = mape(holdout.withColumn("prediction", F.lit(mean)), label) if mean is not None else None
-    best = None
-    trials = []
-    for params in sample_trials(n_trials, seed, max_trees):
-        model = fit_forest(train, params, label, seed)
-        err = mape(model.transform(holdout), label)
-        trials.append({**params, "holdout_mape": err})
-        if best is None or (err is not None and (best[1] is None or err < best[1])):
-            best = (model, err, params)
-    log.info("forest search: best %s holdout MAPE %s, mean-predictor MAPE %s", best[2], best[1], baseline)
+    train, holdout = train.persist(), holdout.persist()
+    trials = sample_trials(n_trials, seed)
+    trials = [{**t, "holdout_mape": e} for t, e in zip(trials, trial_errors(train, holdout, trials, label, seed))]
+    best = min(trials, key=lambda t: float("inf") if t["holdout_mape"] is None else t["holdout_mape"])
+    forest = measured_forest(train, holdout, {k: v for k, v in best.items() if k != "holdout_mape"}, label, seed)
+    forest.trials = trials
     train.unpersist()
     holdout.unpersist()
-    return TuneResult(model=best[0], params=best[2], holdout_mape=best[1], baseline_mape=baseline, trials=trials)
+    return forest
 
 
 def candidate_universe(candidates: DataFrame, end) -> DataFrame:

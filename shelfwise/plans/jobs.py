@@ -8,13 +8,12 @@ fitting, pivot-value discovery and publishing writes run eagerly.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import SUBCATEGORY_ATTR, normalise_value
+from shelfwise.functions.columns import SUBCATEGORY_ATTR, normalise_value, unit_hash
 from shelfwise.operators import catalogue as cat
 from shelfwise.operators import features as fe
 from shelfwise.operators import halo as ha
@@ -26,12 +25,10 @@ from shelfwise.operators import switching as sw
 from shelfwise.operators import views as cs
 from shelfwise.plans.run import Run
 from shelfwise.sources.partitions import publish_partitions, read_published
-from shelfwise.sources.storage import job_folder, materialize
+from shelfwise.sources.storage import add_report, job_folder, materialize, read_report
 from shelfwise.sources.tables import SCHEMAS, table_path
 from shelfwise.streaming import jobs as st
 
-log = logging.getLogger(__name__)
-
 
 def _run(spark: SparkSession, tables_dir: str, **kw) -> Run:
     return Run(spark, tables_dir, **kw)
@@ -102,14 +99,15 @@ def order_lines_quarantine(spark, tables_dir):
     """Set aside unusable order lines with the first rule they break.
 
     Clean rows go to a ``dt``-partitioned table and bad rows to a second
-    table in the job's shared folder; counts per reason are logged.
-    Returns the quarantined rows.
+    table in the job's shared folder; a report table there has the counts
+    per reason.  Returns the quarantined rows.
     """
     r = _run(spark, tables_dir)
     base = job_folder(spark, "order_lines_quarantine", tables_dir)
     counts = od.write_quarantine(r.table("order_lines"), f"{base}/clean", f"{base}/quarantine")
-    for row in counts.collect():
-        log.info("quarantined %s rows for %s", row["rows"], row["reason"])
+    found = {row["reason"]: row["rows"] for row in counts.collect()}
+    add_report(spark, "order_lines_quarantine", tables_dir, [{"reason": reason, "rows": found.get(reason, 0)} for reason in od.QUARANTINE_RULES],
+               "reason string, rows bigint")
     return od.quarantined(spark, f"{base}/quarantine").select(
         "parent_order_id", "order_id", "sku_id", "user_id", "dt", "reason")
 
@@ -571,8 +569,13 @@ def _feature_inputs(r: Run) -> pm.FeatureInputs:
                             r.table("candidates"), r.table("order_lines"), r.start, r.end)
 
 
-def _model_sets(r: Run, labels: DataFrame, seed: int = 101):
-    feats, _ = pm.model_features(_feature_inputs(r))
+def model_inputs(r: Run) -> DataFrame:
+    """Features of every product that has enough attributes and a price."""
+    return pm.model_features(_feature_inputs(r))[0]
+
+
+def _model_sets(r: Run, labels: DataFrame, seed: int = 101, feats: DataFrame | None = None):
+    feats = model_inputs(r) if feats is None else feats
     split = pm.training_split(_products(r), labels, seed)
     lab = feats.join(labels.select("sku_id", "label"), "sku_id", "inner").join(
         split.select("sku_id", "role"), "sku_id", "inner")
@@ -588,51 +591,77 @@ def _net_labels(r: Run) -> DataFrame:
         "sku_id", F.col("net_profit").alias("label"))
 
 
-def _trials_frame(spark, res: pm.TuneResult) -> DataFrame:
-    rows = [(t["numTrees"], t["maxDepth"], t["minInstancesPerNode"], t["holdout_mape"],
-             t["numTrees"] == res.params["numTrees"] and t["maxDepth"] == res.params["maxDepth"]
-             and t["minInstancesPerNode"] == res.params["minInstancesPerNode"], res.baseline_mape)
-            for t in res.trials]
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, min_leaf int, holdout_mape double, "
-                                       "chosen boolean, mean_predictor_mape double")
+FOREST_REPORT = ("num_trees int, max_depth int, min_leaf int, trials int, holdout_mape double, mean_predictor_mape double")
+
+
+def _report_forest(r: Run, job: str, forest: pm.Forest) -> None:
+    p = forest.params
+    add_report(r.spark, job, r.root, [{"num_trees": p["numTrees"], "max_depth": p["maxDepth"], "min_leaf": p["minInstancesPerNode"], "trials": len(forest.trials),
+                                       "holdout_mape": forest.holdout_mape, "mean_predictor_mape": forest.baseline_mape}], FOREST_REPORT)
+
 
+def _settings(r: Run, search: str) -> dict:
+    """Forest settings that the last search over these tables found, else the standard ones."""
+    last = read_report(r.spark, search, r.root, FOREST_REPORT).orderBy(F.desc("reported_at")).first()
+    if last is None:
+        return pm.STANDARD_SETTINGS
+    return {"numTrees": last["num_trees"], "maxDepth": last["max_depth"], "minInstancesPerNode": last["min_leaf"]}
 
-def tune_profit_forest(spark, tables_dir, n_trials: int = 4, seed: int = 101):
-    """Seeded search of forest settings for the profit rate; one row per trial."""
+
+def _search(r: Run, job: str, labels: DataFrame, n_trials: int, seed: int) -> DataFrame:
+    _, train, holdout = _model_sets(r, labels, seed)
+    forest = pm.tune_forest(train, holdout, n_trials=n_trials, seed=seed)
+    _report_forest(r, job, forest)
+    setting = lambda t: (t["numTrees"], t["maxDepth"], t["minInstancesPerNode"])
+    rows = [(*setting(t), t["holdout_mape"], setting(t) == setting(forest.params), forest.baseline_mape) for t in forest.trials]
+    return r.spark.createDataFrame(rows, "num_trees int, max_depth int, min_leaf int, holdout_mape double, "
+                                         "chosen boolean, mean_predictor_mape double")
+
+
+def tune_profit_forest(spark, tables_dir, n_trials: int = 100, seed: int = 101):
+    """Seeded search of forest settings for the profit rate; one row per trial.
+
+    Later runs of :func:`profit_rate_prediction` use what it found.
+    """
     r = _run(spark, tables_dir)
-    _, train, holdout = _model_sets(r, _rate_labels(r), seed)
-    return _trials_frame(spark, pm.tune_forest(train, holdout, n_trials=n_trials, seed=seed))
+    return _search(r, "tune_profit_forest", _rate_labels(r), n_trials, seed)
 
 
-def tune_net_profit_forest(spark, tables_dir, n_trials: int = 4, seed: int = 101):
-    """Seeded search of forest settings for net profit (zero labels skipped in the error)."""
+def tune_net_profit_forest(spark, tables_dir, n_trials: int = 50, seed: int = 101):
+    """The same for net profit (zero labels skipped in the error) and :func:`net_profit_prediction`."""
     r = _run(spark, tables_dir)
-    _, train, holdout = _model_sets(r, _net_labels(r), seed)
-    return _trials_frame(spark, pm.tune_forest(train, holdout, n_trials=n_trials, seed=seed))
+    return _search(r, "tune_net_profit_forest", _net_labels(r), n_trials, seed)
 
 
-def _prediction(r: Run, labels: DataFrame, observed: DataFrame, value_col: str, n_trials: int, seed: int):
-    feats, train, holdout = _model_sets(r, labels, seed)
-    res = pm.tune_forest(train, holdout, n_trials=n_trials, seed=seed)
-    log.info("%s: holdout MAPE %s (mean predictor %s)", value_col, res.holdout_mape, res.baseline_mape)
+def _prediction(r: Run, job: str, search: str, labels: DataFrame, observed: DataFrame, value_col: str, seed: int,
+                feats: DataFrame | None = None) -> DataFrame:
+    feats, train, holdout = _model_sets(r, labels, seed, feats)
+    forest = pm.measured_forest(train, holdout, _settings(r, search), seed=seed)
+    _report_forest(r, job, forest)
     universe = pm.candidate_universe(r.table("candidates"), r.end)
-    return pm.predict_with_observed(universe, observed, value_col, feats, res.model), res
+    return pm.predict_with_observed(universe, observed, value_col, feats, forest.model)
 
 
-def profit_rate_prediction(spark, tables_dir, n_trials: int = 4, seed: int = 101):
-    """Observed or forest-predicted profit rate per candidate; published by category."""
-    r = _run(spark, tables_dir)
+def predicted_profit_rates(r: Run, seed: int = 101, feats: DataFrame | None = None) -> DataFrame:
+    """``sku_id``, ``web_id``, ``cid3``, ``profit_rate`` and ``source`` per candidate: observed, else predicted by a forest."""
     observed = pm.observed_profit_rate(r.table("profit_ledger"), r.start, r.end)
-    out, _ = _prediction(r, _rate_labels(r), observed, "profit_rate", n_trials, seed)
-    return publish(out, spark, "profit_rate_prediction", tables_dir, ["cid3"],
+    return _prediction(r, "profit_rate_prediction", "tune_profit_forest", _rate_labels(r), observed, "profit_rate", seed, feats)
+
+
+def profit_rate_prediction(spark, tables_dir, seed: int = 101):
+    """Observed or forest-predicted profit rate per candidate; published by category.
+
+    The forest's holdout error goes to the job's report table.
+    """
+    return publish(predicted_profit_rates(_run(spark, tables_dir), seed), spark, "profit_rate_prediction", tables_dir, ["cid3"],
                    ["sku_id", "web_id", "profit_rate", "source"])
 
 
-def net_profit_prediction(spark, tables_dir, n_trials: int = 4, seed: int = 101):
-    """Observed or forest-predicted mean net profit per candidate."""
+def net_profit_prediction(spark, tables_dir, seed: int = 101):
+    """Observed or forest-predicted mean net profit per candidate; the holdout error goes to the report table."""
     r = _run(spark, tables_dir)
     observed = pm.observed_net_profit(r.table("profit_ledger"), r.start, r.end)
-    out, _ = _prediction(r, _net_labels(r), observed, "net_profit", n_trials, seed)
+    out = _prediction(r, "net_profit_prediction", "tune_net_profit_forest", _net_labels(r), observed, "net_profit", seed)
     return out.select("sku_id", "web_id", "net_profit", "source")
 
 
@@ -663,33 +692,46 @@ def _observed_diagonal(r: Run) -> DataFrame:
         "cid3", F.col("src_item_id").alias("sku_id"), F.col("switching_prob").alias("diagonal"))
 
 
-def _switching_prediction(r: Run, seed: int = 101) -> DataFrame:
-    feats, _ = pm.model_features(_feature_inputs(r))
+def _switching_prediction(r: Run, seed: int = 101, feats: DataFrame | None = None) -> DataFrame:
+    feats = model_inputs(r) if feats is None else feats
     diag = materialize(_observed_diagonal(r))  # read by the training passes, the anti join and the output
-    train = feats.join(diag.select("sku_id", F.col("diagonal").alias("label")), "sku_id", "inner")
-    model = pm.fit_forest(train, {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 2}, seed=seed)
+    known = feats.join(diag.select("sku_id", F.col("diagonal").alias("label")), "sku_id", "inner")
+    held = unit_hash(F.col("sku_id"), seed) >= 0.7
+    forest = pm.measured_forest(known.filter(~held), known.filter(held), pm.STANDARD_SETTINGS, seed=seed)
+    _report_forest(r, "switching_prediction", forest)
     need = feats.join(diag.select("sku_id"), "sku_id", "left_anti")
-    pred = model.transform(need).select("cid3", "sku_id", F.col("prediction").alias("diagonal"),
-                                        F.lit("predicted").alias("source"))
+    pred = forest.model.transform(need).select("cid3", "sku_id", F.col("prediction").alias("diagonal"),
+                                               F.lit("predicted").alias("source"))
     return diag.withColumn("source", F.lit("observed")).unionByName(pred)
 
 
 def switching_prediction(spark, tables_dir, seed: int = 101):
-    """Observed switching diagonal per SKU, and a forest prediction for SKUs without one."""
+    """Observed switching diagonal per SKU, and a forest prediction for SKUs without one.
+
+    The forest learns from 70% of the observed ones; its error on the rest
+    goes to the job's report table.
+    """
     return _switching_prediction(_run(spark, tables_dir), seed)
 
 
+def selection_parts(r: Run, seed: int = 101) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Candidates, their switching diagonals and their observed or predicted profit rates."""
+    universe, feats = pm.candidate_universe(r.table("candidates"), r.end), model_inputs(r)
+    return universe, materialize(_switching_prediction(r, seed, feats)), predicted_profit_rates(r, seed, feats)
+
+
 def selection_table(spark, tables_dir, seed: int = 101):
-    """One row per candidate and category with sales, attributes, switching, profit rate and margins."""
+    """One row per candidate and category with sales, attributes, switching, profit rate and margins.
+
+    Profit rates are observed, else predicted, else the channel's mean.
+    """
     r = _run(spark, tables_dir)
-    universe = pm.candidate_universe(r.table("candidates"), r.end)
+    universe, diagonals, rates = selection_parts(r, seed)
     summary = ut.sku_sales_summary(r.table("order_lines"), r.start, r.end)
     values = ut.latest_attributes(r.table("sku_attributes").join(universe.select("sku_id"), "sku_id", "left_semi"))
-    pred = _switching_prediction(r, seed)
-    observed = pred.filter(F.col("source") == "observed")
-    predicted = pred.filter(F.col("source") == "predicted")
-    rates = ut.candidate_profit_rates(universe, pm.observed_profit_rate(r.table("profit_ledger"), r.start, r.end))
-    return ut.selection_table(universe, summary, values, observed, predicted, rates, r.start)
+    observed = diagonals.filter(F.col("source") == "observed")
+    predicted = diagonals.filter(F.col("source") == "predicted")
+    return ut.selection_table(universe, summary, values, observed, predicted, ut.candidate_profit_rates(universe, rates), r.start)
 
 
 # ---------------------------------------------------------------- streaming

@@ -11,7 +11,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -65,3 +68,21 @@ def materialize(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def add_report(spark: SparkSession, job: str, source: str, rows: list[dict], schema: str) -> None:
+    """Append what a run found out about itself (errors, counts) to the job's report table."""
+    fields = StructType.fromDDL(schema).fieldNames()
+    table = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], schema)
+    table.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(job_folder(spark, f"{job}-report", source))
+
+
+def read_report(spark: SparkSession, job: str, source: str, schema: str) -> DataFrame:
+    """The report table of a job over one input location; empty if it never ran there."""
+    full = StructType.fromDDL(f"{schema}, reported_at timestamp")
+    try:
+        return spark.read.schema(full).parquet(job_folder(spark, f"{job}-report", source))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)

@@ -52,6 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "halo_components": _schema(("sku_id", L), ("old_user_halo_outside", D),
                                ("old_user_new_halo_within", D), ("new_user_halo_outside", D),
                                ("new_user_halo_within", D), ("dt", DATE)),
+    "sales_forecast": _schema(("sku_id", L), ("predicted_sales", D), ("dt", DATE)),
 }
 
 

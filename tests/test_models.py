@@ -1,10 +1,17 @@
 """What the prediction and selection jobs guarantee, checked on the small tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
+import compare
+from rows import END
+from shelfwise.operators import forest_search
 from shelfwise.operators import profit as pm
-from shelfwise.plans import jobs
+from shelfwise.operators import selection as ut
+from shelfwise.plans import decisions, jobs
 from shelfwise.plans.run import Run
+from shelfwise.sources.storage import read_report
 
 
 def test_profit_rate_prediction_one_row_per_candidate_observed_wins(spark, data_root):
@@ -29,3 +36,54 @@ def test_selection_table_one_row_per_candidate(spark, data_root):
     assert out.count() == universe.count()
     assert out.select("sku_id").distinct().count() == out.count()
     assert out.filter(F.col("final_switching") < 0).count() == 0
+    rated = out.filter("web_id = 2 and profit_rate is not null and total_margin is not null")
+    assert rated.select("profit_rate").distinct().count() > 1  # predicted one by one, not a channel's mean
+    report = read_report(spark, "profit_rate_prediction", root, jobs.FOREST_REPORT).orderBy(F.desc("reported_at")).first()
+    assert 0 < report["holdout_mape"] < report["mean_predictor_mape"]
+
+
+def test_settings_measured_on_one_forest_equal_their_own_fits(spark):
+    # A single tree learns from all rows as they are, so every depth can be fitted alone and compared.
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(float(i % 7), float(i * 37 % 101), float(i % 7 * 3 + i % 5 + 1)) for i in range(300)]
+    table = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(rows, "a double, b double, label double"))
+    trials = [{"numTrees": 1, "maxDepth": d, "minInstancesPerNode": leaf} for d in (1, 3, 6) for leaf in (1, 4)]
+    found = forest_search.trial_errors(table, table, trials)
+    own = [pm.mape(forest_search.fit_forest(table, t).transform(table)) for t in trials]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(found, own)) and len(set(found)) > 3
+
+
+SUBCATEGORY_PRODUCTS = """
+WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY seq DESC) AS rn FROM candidates WHERE dt = DATE '2026-06-30')
+           WHERE rn = 1 AND (status = 3001 OR web_id = 2)),
+v AS (SELECT DISTINCT sku_id, attr_value FROM sku_attributes WHERE attr_name = '功能' AND attr_value IS NOT NULL),
+s AS (SELECT sku_id, sum(coalesce(net, 0)) AS total, CAST(min(order_ts) AS DATE) AS first_day FROM order_lines
+      WHERE valid AND dt BETWEEN DATE '2025-07-01' AND DATE '2026-06-30' GROUP BY sku_id),
+f AS (SELECT DISTINCT sku_id, predicted_sales FROM sales_forecast WHERE dt = DATE '2026-06-30')
+SELECT u.cid3, v.attr_value AS value, u.sku_id, coalesce(s.total, 0) AS total_net_sales, coalesce(s.first_day, DATE '2025-07-01') AS first_day_of_sale,
+       coalesce(f.predicted_sales, 0) AS predicted_sales
+FROM u JOIN v USING (sku_id) LEFT JOIN s USING (sku_id) LEFT JOIN f USING (sku_id)"""
+
+
+def test_subcategory_selection_table(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    out = decisions.subcategory_selection_table(spark, root).toPandas()
+    want = compare.duck(root).execute(SUBCATEGORY_PRODUCTS).df()
+    assert not compare.diff(out[want.columns], want)
+    assert out["final_switching"].between(0, 1).all() and out["attributes"].notna().all()
+    margin = out["profit_rate"] / 100 * out["total_net_sales"]
+    assert ((margin - out["total_net_margin"]).abs().fillna(0) < 1e-6).all()
+
+
+def test_subcategory_rates_and_forecasts_of_odd_products(spark):
+    # Made-up products: one observed rate, one without any in the same channel, one alone in its channel.
+    products = spark.createDataFrame([(1, 0, "a", "c", "v"), (2, 0, "b", "c", "v"), (3, 2, "x", "c", "v")], "sku_id long, web_id int, sku_name string, cid3 string, value string")
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    none = frame([], "cid3 string, sku_id long, diagonal double")
+    got = {r["sku_id"]: r for r in ut.subcategory_selection_table(
+        products, frame([(1, 100.0, None)], "sku_id long, total_net_sales double, first_day_of_sale date"), frame([(1, -5.0), (2, None)], "sku_id long, predicted_sales double"),
+        frame([], "sku_id long, attr_name string, value string"), frame([], "sku_id long, weight double"), none,
+        frame([("c", 1, 1.5)], "cid3 string, sku_id long, diagonal double"), frame([(1, 12.0)], "sku_id long, profit_rate double"), END - timedelta(days=9), END).collect()}
+    assert [(got[i]["profit_rate"], got[i]["predicted_sales"], got[i]["final_switching"]) for i in (1, 2, 3)] == [(12.0, -5.0, 1.0), (12.0, 0.0, 0.0), (None, 0.0, 0.0)]
+    assert (got[1]["average_net_sales"], got[1]["total_net_margin"], got[3]["total_net_margin"], got[1]["attributes"]) == (10.0, 12.0, None, {})

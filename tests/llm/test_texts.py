@@ -1,5 +1,8 @@
 """Language ID, line dedup, SimHash, mixing and URL rules."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 import xxhash
@@ -62,6 +65,50 @@ def test_passages_within_lines_and_short_texts_lose_their_repeats(spark):
     assert got == want | {2: ("Other. End.\nlast", 1), 3: ("\nrest", 1), 5: ("Behind.", 1), 7: ("", 2)}
 
 
+def plain_rows(text):
+    """Parts of a text's lines, and whether each is a whole line."""
+    lines = [re.split(line_dedup.SENTENCE_END.replace("\\p{L}", "\\w"), line) for line in text.split("\n")]
+    return [(part, len(parts) == 1) for parts in lines for part in parts]
+
+
+def plain_windows(text):
+    """Texts and places of a text's windows, one by one."""
+    rows, whole = zip(*plain_rows(text))
+    filled = [i for i, row in enumerate(rows) if row.strip(" ")]
+    for at in range(len(filled)):
+        for size in (1, 2, 3):
+            places = filled[at:at + size]
+            texts = tuple(rows[i].strip(" ") for i in places)
+            chars = sum(map(len, texts))
+            if len(places) == size and (chars >= 200 or size == 3 and (chars >= 50 or all(whole[i] for i in places))):
+                yield texts, places
+                break
+        else:
+            if len(filled) < 3:
+                yield tuple(rows[i].strip(" ") for i in filled[at:]), filled[at:]
+
+
+def test_repeats_equal_a_plain_version(spark):
+    rng = random.Random(2)
+    parts = ["One short line.", "x", "A somewhat longer sentence about nothing at all.", "word " * 45 + "end.", "Why?", "", " ", "Last words of it all!"]
+    docs = [(i, "".join(rng.choice(parts) + rng.choice([" ", "\n", "\n"]) for _ in range(rng.randint(1, 9)))) for i in range(150)]
+    seen, gone = set(), {}
+    for i, text in docs:
+        for texts, places in plain_windows(text):
+            if texts in seen:
+                gone.setdefault(i, set()).update(places)
+            seen.add(texts)
+    # Names that the operator uses itself mustn't matter.
+    table = spark.createDataFrame([(*d, 7, 8, 9) for d in docs], DOCS + ", `_id` int, `row` int, later int")
+    got = line_dedup.remove_repeated_lines(table).collect()
+    assert all((r["_id"], r["row"], r["later"]) == (7, 8, 9) for r in got) and len(got) == len(docs)
+    texts = dict(docs)
+    for r in got:
+        left = [row for i, (row, _) in enumerate(plain_rows(texts[r["doc_id"]])) if i not in gone.get(r["doc_id"], ())]
+        assert "".join(left).split() == r["text"].split() or " ".join(left).split() == r["text"].split()
+        assert (r["lines_removed"] > 0) == (r["doc_id"] in gone)
+
+
 def test_fingerprints_by_definition():
     text = "The cat\tsat ON the mat\x0bÄnd the CAT sat"
     words = "the cat sat on the mat Änd the cat sat".split(" ")

@@ -49,10 +49,13 @@ class TokenTotals:
         ``removed``.  A document counts as its text says, or not at all if
         removed; what earlier batches counted for it is taken back, under
         the source and language it had then.  Batches of a version are
-        numbered in the order of the changes.  Of several rows for one id,
+        numbered in the order of the changes, and one that is already
+        committed is ignored, whatever is sent under its number.  Of several rows for one id,
         a removed one wins, then the one with the most tokens.  A null text
         has no tokens; a null id is an id of its own.
         """
+        if not self.table("commits").where((F.col("version") == version) & (F.col("batch") == batch)).isEmpty():
+            return
         attempt = time.time_ns()
         marks = [F.lit(version).alias("version"), F.lit(batch).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt")]
         counted = add_columns(changed.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", "lang", "text", "removed"),

@@ -271,9 +271,11 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.93, vec_id: str = "v
     tells whether that is the row's own.  Vectors that are null, empty, zero
     or hold null or non-finite components, and vectors of different lengths,
     don't link.  Equal vectors are searched once and counted as often as
-    they occur.
+    they occur under different ids.  Repeated rows count once and are all
+    returned.  An id with several vectors is linked by each of them, and has
+    the links of the one with most.
     """
-    members = store(usable(embeddings.where(F.col(label).isNotNull()), vec_id, embedding, label).withColumnRenamed(label, "label"), "vectors")
+    members = store(usable(embeddings.where(F.col(label).isNotNull()), vec_id, embedding, label).withColumnRenamed(label, "label").distinct(), "vectors")
     distinct = store(members.groupBy("label", "dim", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
     around, overlap = pivots(distinct), 2
     while True:
@@ -289,7 +291,8 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.93, vec_id: str = "v
     named = store(distinct.join(found, "id", "left").join(roots, "id", "left").select(
         "label", "dim", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "id").alias("component_id")), "named")
-    linked = members.join(named, ["label", "dim", "vector"]).select(F.col("vec_id").alias("_id"), "n_links", "component_id")
+    linked = members.join(named, ["label", "dim", "vector"]).groupBy(F.col("vec_id").alias("_id")).agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     own = F.col(vec_id).cast("bigint")
     return (embeddings.select(own.alias("vec_id")).join(store(linked, "linked"), F.col("vec_id") == F.col("_id"), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),

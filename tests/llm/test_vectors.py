@@ -47,3 +47,25 @@ def test_nearest_with_ties(spark):
     assert vector_search.nearest(table.limit(0), F.lit(True)).collect() == []
     few = vector_search.nearest(table.where("vec_id < 3"), F.col("vec_id") == 0, k=5).collect()
     assert len(few) == 2
+
+
+def test_repeated_rows_count_once(spark):
+    every, rows, table = vectors(spark)
+    once = {r["vec_id"]: r for r in vector_dedup.near_duplicates(table, 0.93).collect()}
+    twice = vector_dedup.near_duplicates(table.unionByName(table.where("vec_id % 3 = 0")), 0.93).collect()
+    assert len(twice) == len(rows) + sum(r[0] % 3 == 0 for r in rows)
+    assert all(r == once[r["vec_id"]] for r in twice)
+    asked = F.col("vec_id") % 20 == 0
+    found = lambda t: sorted(map(tuple, vector_search.nearest(t, asked, k=5).collect()))
+    assert found(table.unionByName(table).unionByName(table)) == found(table)
+
+
+def test_codes_spare_most_comparisons():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 64))
+    rows = centres[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 64))
+    ids, queries = np.arange(4000), rows[::50]
+    found, compared = vector_search.nearest_of_block(ids, rows, *vector_search.encode(rows), ids[::50], queries, 5)
+    right = {(q, i) for q in ids[::50] for i in [i for i in np.argsort(-vector_search.exact(rows, rows[q])) if i != q][:5]}
+    assert len(right & {(q, i) for q, i, _ in found}) >= 0.98 * len(right)
+    assert compared < 0.25 * len(queries) * len(rows)

@@ -72,9 +72,9 @@ def test_corrected_order_lines_leave_the_quarantine(spark, tmp_path):
 
 
 def test_partitions_of_earlier_runs_do_not_come_back(spark):
-    from shelfwise.plans.jobs import _publish
+    from shelfwise.plans.jobs import publish
 
     first = spark.createDataFrame([("a", 1), ("b", 2)], "cid3 string, sku_id int")
-    assert _publish(first, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).count() == 2
+    assert publish(first, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).count() == 2
     moved = spark.createDataFrame([("a", 2)], "cid3 string, sku_id int")
-    assert _publish(moved, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).collect() == [("a", 2)]
+    assert publish(moved, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).collect() == [("a", 2)]

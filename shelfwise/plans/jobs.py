@@ -744,12 +744,12 @@ def streaming_daily_sku_sales(spark, tables_dir, late_days: int = 7):
     """
     base = job_folder(spark, "streaming_daily_sku_sales", tables_dir)
     return st.run_daily_sku_sales(spark, table_path(tables_dir, "order_lines"), SCHEMAS["order_lines"],
-                                  f"{base}/batches", f"{base}/checkpoint", late_days)
+                                  f"{base}/days", f"{base}/days-progress", late_days)
 
 
-def streaming_view_pair_counts(spark, tables_dir, late_days: int = 2):
-    """Co-view pair counts per category kept current from the page-view stream."""
+def streaming_view_pair_counts(spark, tables_dir):
+    """Co-view pair counts per category kept current from the page-view stream, however late a view arrives."""
     r = _run(spark, tables_dir)
     base = job_folder(spark, "streaming_view_pair_counts", tables_dir)
     return st.run_view_pair_counts(spark, table_path(tables_dir, "page_views"), SCHEMAS["page_views"],
-                                   r.table("skus"), r.end, f"{base}/batches", f"{base}/checkpoint", late_days)
+                                   r.table("skus"), r.end, f"{base}/days", f"{base}/days-progress")

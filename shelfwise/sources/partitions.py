@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def snapshot(df: DataFrame, end, mode: str = "at", start=None, column: str = "dt") -> DataFrame:
     """Rows of a dated table as seen at ``end``.
@@ -55,17 +57,27 @@ def publish_partitions(df: DataFrame, path: str, keys: list[str] | tuple[str, ..
 
     Dynamic partition overwrite is set on the write itself, so a session
     left at the static default cannot erase other partitions.  Rows are
-    clustered by the partition keys over the session's shuffle partitions,
-    so each output partition is one file and the files are written in
-    parallel; a count is given because adaptive execution would otherwise
-    merge small inputs into a single task that writes every partition in turn.
+    clustered by the partition keys and adaptive execution sizes the write
+    tasks by what was shuffled: a partition larger than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` is split over
+    several tasks and files, small ones share a task.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *keys).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*keys)
-       .format(fmt)
-       .save(path))
+    spark = df.sparkSession
+    before = spark.conf.get(SMALLEST_TASK, None)
+    # By default tasks under 1 MB are merged, which would leave hundreds of
+    # tiny partitions to a single task.
+    spark.conf.set(SMALLEST_TASK, "16k")
+    try:
+        (df.hint("rebalance", *keys).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*keys)
+           .format(fmt)
+           .save(path))
+    finally:
+        if before is None:
+            spark.conf.unset(SMALLEST_TASK)
+        else:
+            spark.conf.set(SMALLEST_TASK, before)
 
 
 def as_date(value) -> _dt.date:

@@ -11,22 +11,24 @@ folders.
   emitted in update mode; the newest emitted row of each key is its
   current value.  State older than the watermark is dropped, so state
   stays bounded however long the stream runs.
-* Co-view pair counts: visits are counted per SKU while their day is
-  open; when the watermark closes a day, the day's visit counts are
-  emitted once (append mode) and paired inside the micro-batch, so the
-  pair partials of all batches simply add up.  Days still open when a
-  finite run stops are paired from the source in one batch pass.
+* Co-view pair counts: each micro-batch stores its views per visit and SKU.
+  The days it touched are then paired anew from all stored visits and
+  replace their earlier pairs, so a view counts however late it arrives
+  and no state is kept between batches.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.columns import VIEW_SOURCES
-from shelfwise.operators.catalogue import channel_skus
-from shelfwise.operators.views import pair_counts
+from shelfwise.functions.columns import VIEW_SOURCES, money_sum
+from shelfwise.operators.catalogue import filter_channel
+from shelfwise.operators.views import VISIT_KEY, pair_counts
+from shelfwise.sources.partitions import publish_partitions
+from shelfwise.sources.storage import materialize
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -56,14 +58,18 @@ def _batch_folder_writer(out_dir: str):
     return write
 
 
-def _read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+def _read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or no rows before anything was stored."""
     try:
-        return spark.read.schema(full).parquet(out_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    return _read_published(spark, out_dir, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
 
 
 # ------------------------------------------------------------ daily sales
@@ -77,15 +83,15 @@ DAILY_SALES_SCHEMA = T.StructType([
 def daily_sales_stream(lines: DataFrame, late_days: int = 7) -> DataFrame:
     """Per-SKU daily sales of a stream of order lines, accepting lines up to ``late_days`` late."""
     v = lines.filter((F.col("valid") == F.lit(True)) & F.col("order_ts").isNotNull())
-    # Watermarks need a zoned timestamp; the wall-clock value is read in the
-    # session zone and the window start is turned back into a day in that
-    # same zone, so calendar days are unchanged.
-    v = v.withColumn("_event", F.col("order_ts").cast("timestamp"))
+    # Day windows start at midnight UTC, so the session's wall-clock time is
+    # written as if it were UTC: windows are then the session's calendar days.
+    v = v.withColumn("_event", F.from_utc_timestamp(F.col("order_ts").cast("timestamp"), F.current_timezone()))
     agg = (v.withWatermark("_event", f"{late_days} days")
            .groupBy(F.window("_event", "1 day"), "sku_id")
            .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("units"),
-                F.sum("gross").alias("gross"), F.sum("net").alias("net")))
-    return agg.select("sku_id", F.to_date(F.col("window.start")).alias("order_day"),
+                money_sum("gross").alias("gross"), money_sum("net").alias("net")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86400).cast("int"))
+    return agg.select("sku_id", day.alias("order_day"),
                       "lines", "units", "gross", "net")
 
 
@@ -155,68 +161,57 @@ def compact_daily_sales(spark: SparkSession, out_dir: str, compact_dir: str) ->
 
 # ------------------------------------------------------------ view pairs
 
-PAIR_SCHEMA = T.StructType([
-    T.StructField("cid3", T.StringType()), T.StructField("view_day", T.DateType()),
-    T.StructField("src_sku_id", T.LongType()), T.StructField("dst_sku_id", T.LongType()),
-    T.StructField("pair_count", T.LongType())])
-
-VISIT = ["cid3", "user_id", "session_id", "source", "view_day"]
+VISIT_SCHEMA = T.StructType([
+    T.StructField("cid3", T.StringType()), T.StructField("user_id", T.LongType()),
+    T.StructField("session_id", T.StringType()), T.StructField("source", T.StringType()),
+    T.StructField("sku_id", T.LongType()), T.StructField("views", T.LongType()),
+    T.StructField("view_day", T.DateType())])
 
+PAIR_SCHEMA = T.StructType([
+    T.StructField("cid3", T.StringType()), T.StructField("src_sku_id", T.LongType()),
+    T.StructField("dst_sku_id", T.LongType()), T.StructField("pair_count", T.LongType()),
+    T.StructField("through", T.LongType()), T.StructField("view_day", T.DateType())])
 
-def _view_filter(views: DataFrame, skus: DataFrame, end, sources: tuple[str, ...]) -> DataFrame:
-    v = views.filter(F.col("session_id").isNotNull() & F.col("user_id").isNotNull()
-                     & F.col("source").isin(*sources))
-    return v.join(channel_skus(skus, end).select("sku_id"), "sku_id", "left_semi")
 
+def _visit_batch_writer(skus: DataFrame, end, sources: tuple[str, ...], visits_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        v = batch.filter(F.col("session_id").isNotNull() & F.col("user_id").isNotNull() & F.col("cid3").isNotNull()
+                         & F.col("view_ts").isNotNull() & F.col("source").isin(*sources))
+        v = filter_channel(v.withColumn("view_day", F.to_date("view_ts")), skus, end)
+        counts = v.groupBy(*VISIT_KEY, "sku_id").agg(F.count(F.lit(1)).alias("views"))
+        publish_partitions(counts, f"{visits_dir}/batch_id={batch_id}", ["view_day"])
+    return write
 
-def visit_counts_stream(views: DataFrame, skus: DataFrame, end, late_days: int = 2,
-                        sources: tuple[str, ...] = VIEW_SOURCES) -> DataFrame:
-    """Views per visit and SKU, emitted once when the watermark closes the visit's day."""
-    v = _view_filter(views, skus, end, sources).withColumn("_event", F.col("view_ts").cast("timestamp"))
-    v = v.withWatermark("_event", f"{late_days} days")
-    c = v.groupBy(F.window("_event", "1 day"), "cid3", "user_id", "session_id", "source", "sku_id").agg(
-        F.count(F.lit(1)).alias("views"))
-    return c.select("cid3", "user_id", "session_id", "source", F.to_date(F.col("window.start")).alias("view_day"),
-                    "sku_id", "views")
 
+def pair_changed_days(spark: SparkSession, visits_dir: str, pairs_dir: str) -> None:
+    """Pair the visits of every day that got views since it was last paired.
 
-def _pair_batch_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        pairs = pair_counts(batch, VISIT, "sku_id", group=["cid3", "view_day"])
-        pairs.select("cid3", "view_day", F.col("src").alias("src_sku_id"), F.col("dst").alias("dst_sku_id"),
-                     F.col("pair_count").cast("long").alias("pair_count")) \
-             .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-    return write
+    Each day's pairs carry the last batch they include (``through``), so a
+    run that stopped halfway is simply repeated for the days it left out.
+    """
+    visits = _read_batches(spark, visits_dir, VISIT_SCHEMA)
+    paired = _read_published(spark, pairs_dir, PAIR_SCHEMA).groupBy("view_day").agg(F.max("through").alias("_done"))
+    changed = visits.groupBy("view_day").agg(F.max("batch_id").alias("through")).join(paired, "view_day", "left")
+    # One row per calendar day: small enough to broadcast, which prunes the other days' files.
+    changed = materialize(changed.filter(F.col("through") > F.coalesce("_done", F.lit(-1))).select("view_day", "through"))
+    days = F.broadcast(changed)
+    counts = (visits.join(days.select("view_day"), "view_day", "left_semi")
+              .groupBy(*VISIT_KEY, "sku_id").agg(F.sum("views").alias("views")))
+    pairs = pair_counts(counts, VISIT_KEY, "sku_id", group=["cid3", "view_day"]).join(days, "view_day")
+    publish_partitions(pairs.select("cid3", F.col("src").alias("src_sku_id"), F.col("dst").alias("dst_sku_id"),
+                                    "pair_count", "through", "view_day"), pairs_dir, ["view_day"])
 
 
 def run_view_pair_counts(spark: SparkSession, source: str, schema: T.StructType, skus: DataFrame, end,
-                         out_dir: str, checkpoint_dir: str, late_days: int = 2,
+                         out_dir: str, checkpoint_dir: str, sources: tuple[str, ...] = VIEW_SOURCES,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything that has arrived (then stop) and return the current pair counts.
-
-    Closed days come from the emitted pair partials; days the watermark
-    has not closed yet are paired from the source rows of those days.
-    """
-    views = read_stream(spark, source, schema, max_files_per_trigger)
-    stream = visit_counts_stream(views, skus, end, late_days)
-    q = (stream.writeStream.outputMode("append")
+    """Process everything that has arrived (then stop) and return the current pair counts."""
+    visits_dir, pairs_dir = f"{out_dir}/visits", f"{out_dir}/pairs"
+    q = (read_stream(spark, source, schema, max_files_per_trigger).writeStream
          .option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(_pair_batch_writer(out_dir))
+         .foreachBatch(_visit_batch_writer(skus, end, sources, visits_dir))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    closed = _read_batches(spark, out_dir, PAIR_SCHEMA)
-    static = spark.read.schema(schema).parquet(source)
-    progress = q.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    if watermark and not watermark.startswith("1970"):
-        # Rows of days not yet closed were loaded on or after the day
-        # before the watermark; older load dates need not be read again.
-        static = static.filter(F.col("dt") >= F.date_sub(F.to_date(F.lit(watermark[:10])), 1))
-    open_views = (_view_filter(static, skus, end, VIEW_SOURCES).withColumn("view_day", F.to_date("view_ts"))
-                  .join(closed.select("cid3", "view_day").distinct(), ["cid3", "view_day"], "left_anti"))
-    open_counts = open_views.groupBy(*VISIT, "sku_id").agg(F.count(F.lit(1)).alias("views"))
-    open_pairs = pair_counts(open_counts, VISIT, "sku_id", group=["cid3"]).select(
-        "cid3", F.col("src").alias("src_sku_id"), F.col("dst").alias("dst_sku_id"), "pair_count")
-    done = closed.select("cid3", "src_sku_id", "dst_sku_id", "pair_count")
-    return (done.unionByName(open_pairs).groupBy("cid3", "src_sku_id", "dst_sku_id")
+    pair_changed_days(spark, visits_dir, pairs_dir)
+    return (_read_published(spark, pairs_dir, PAIR_SCHEMA).groupBy("cid3", "src_sku_id", "dst_sku_id")
             .agg(F.sum("pair_count").cast("long").alias("pair_count")))

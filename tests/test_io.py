@@ -37,6 +37,22 @@ def test_publish_replaces_only_written_partitions(spark):
     assert rows == [("a", 1, d1), ("c", 3, d2)]
 
 
+def test_large_partitions_are_written_by_several_tasks(spark, tmp_path):
+    big, small = dt.date(2026, 1, 1), "date_add(DATE'2026-01-02', CAST(id / 100 % 40 AS INT))"
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("xxhash64(id) AS v", f"IF(id % 100 > 0, DATE'{big}', {small}) AS dt")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "512k")
+    try:
+        publish_partitions(rows, str(tmp_path / "t"), ["dt"])
+    finally:
+        spark.conf.unset(size)
+    files = {d.name: len(list(d.glob("*.parquet"))) for d in (tmp_path / "t").glob("dt=*")}
+    assert files.pop(f"dt={big}") > 3
+    # Small days that hash to the same shuffle partition as the large one are split with it.
+    assert len(files) == 40 and sorted(files.values())[20] == 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400_000
+
+
 def test_incremental_load_is_idempotent_across_reruns_and_restarts(spark, data_root):
     from pyspark.sql import functions as F
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import BRAND_ATTR, SUBCATEGORY_ATTR, channel_of, trim_space
+from shelfwise.operators.skew import join_spread
 from shelfwise.sources.partitions import as_date
 
 
@@ -159,8 +160,9 @@ def channel_skus(skus: DataFrame, end, channels: tuple[str, ...] = ("self", "pop
 
 def filter_channel(facts: DataFrame, skus: DataFrame, end,
                    channels: tuple[str, ...] = ("self", "pop")) -> DataFrame:
-    """Keep facts whose SKU is in the current snapshot in one of ``channels``."""
-    return facts.join(channel_skus(skus, end, channels).select("sku_id"), "sku_id", "left_semi")
+    """Keep facts (order lines or page views) whose SKU is in the current snapshot in one of ``channels``."""
+    spread_by = [c for c in ("user_id", "order_ts", "view_ts") if c in facts.columns]
+    return join_spread(facts, channel_skus(skus, end, channels).select("sku_id"), "sku_id", "left_semi", spread_by)
 
 
 def sku_brand_map(attributes: DataFrame, brands: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import GROUP_COVER_CID1, GROUP_COVER_ID, cover_of, money
 from shelfwise.operators.catalogue import current_skus
 from shelfwise.operators.ranking import ordered_running_total
+from shelfwise.operators.skew import join_spread
 from shelfwise.sources.storage import materialize
 
 LINE_KEY = ["user_id", "parent_order_id", "sku_id", "order_id", "order_ts"]
@@ -40,7 +41,7 @@ def halo_order_lines(lines: DataFrame, skus: DataFrame, start, end,
     base = lines.filter((F.col("valid") == F.lit(True)) & F.col("shop_id").isNull()
                         & F.col("order_ts").isNotNull() & day.between(F.lit(start), F.lit(end)))
     cats = current_skus(skus, end).select("sku_id", "cid1", "cid2", "cid3")
-    j = base.select(*LINE_KEY, "net").join(cats, "sku_id", "inner")
+    j = join_spread(base.select(*LINE_KEY, "net"), cats, "sku_id", "inner", ["user_id", "order_ts"])
     out = j.groupBy(*LINE_KEY, "cid1", "cid2", "cid3").agg(F.max("net").alias("net"))
     return out.withColumn("cover_id", cover_of(F.col("cid1"), group_cid1, group_id)).select(
         *LINE_KEY, "net", "cid1", "cid2", "cid3", "cover_id")

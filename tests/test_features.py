@@ -97,7 +97,7 @@ def test_forest_beats_mean_on_planted_signal(spark):
         rows.append((i, Vectors.dense([float(x1), x2]), 10 + 8 * x1 + rnd.random()))
     df = spark.createDataFrame(rows, ["sku_id", "features", "label"])
     train, hold = df.filter("sku_id % 10 < 7"), df.filter("sku_id % 10 >= 7")
-    res = pm.tune_forest(train, hold, n_trials=2, max_trees=20)
+    res = pm.tune_forest(train, hold, n_trials=2)
     assert res.holdout_mape < res.baseline_mape
 
 

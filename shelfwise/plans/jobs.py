@@ -457,14 +457,15 @@ def halo_factor(spark, tables_dir, fill_segments: bool = False):
 
 
 def combined_halo(spark, tables_dir, components: DataFrame | None = None):
-    """Loyalty halo with the four externally computed components (0 where a SKU has none).
+    """Loyalty halo with the four externally computed components (0 where a SKU has none); published by run date and category.
 
     ``components`` defaults to the rows of ``halo_components`` at the run's snapshot date.
     """
     r = _run(spark, tables_dir)
     if components is None:
         components = r.table("halo_components").filter(F.col("dt") == F.lit(r.end))
-    return ha.combine_halo(_halo_factor(r), components)
+    out = ha.combine_halo(_halo_factor(r), components)
+    return publish(out.withColumn("dt", F.lit(r.end)), spark, "combined_halo", tables_dir, ["dt", "cid3"], out.columns)
 
 
 # ----------------------------------------------------------------- features

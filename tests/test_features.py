@@ -87,7 +87,7 @@ def test_training_split_ignores_partitioning(spark):
     assert 0.27 <= lab.count("holdout") / len(lab) <= 0.33
 
 
-def test_forest_beats_mean_on_planted_signal(spark):
+def test_forest_beats_mean_on_planted_signal(spark, monkeypatch):
     from pyspark.ml.linalg import Vectors
     import random
     rnd = random.Random(1)
@@ -97,6 +97,7 @@ def test_forest_beats_mean_on_planted_signal(spark):
         rows.append((i, Vectors.dense([float(x1), x2]), 10 + 8 * x1 + rnd.random()))
     df = spark.createDataFrame(rows, ["sku_id", "features", "label"])
     train, hold = df.filter("sku_id % 10 < 7"), df.filter("sku_id % 10 >= 7")
+    monkeypatch.setattr(pm, "TREE_RANGE", (10, 20))
     res = pm.tune_forest(train, hold, n_trials=2)
     assert res.holdout_mape < res.baseline_mape
 

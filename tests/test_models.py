@@ -54,6 +54,24 @@ def test_settings_measured_on_one_forest_equal_their_own_fits(spark):
     assert all(abs(a - b) < 1e-9 for a, b in zip(found, own)) and len(set(found)) > 3
 
 
+def _training_rows(spark, partitions):
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.range(0, 300, 1, partitions).selectExpr("id % 7 AS a", "id * 37 % 101 AS b", "CAST(id % 7 * 3 + id % 5 + 1 AS double) AS label")
+    return VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+
+
+def test_few_training_rows_take_few_tasks_in_every_pass(spark):
+    context = spark.sparkContext
+    context.setJobGroup("small-fit", "a forest on few rows in many partitions")
+    forest_search.fit_forest(_training_rows(spark, 32), {"numTrees": 3, "maxDepth": 6, "minInstancesPerNode": 1})
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("small-fit") for s in status.getJobInfo(job).stageIds}
+    tasks = sorted(info.numTasks for s in stages if (info := status.getStageInfo(s)))
+    assert len(tasks) > 8 and tasks[len(tasks) // 2] == 1
+
+
 SUBCATEGORY_PRODUCTS = """
 WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY seq DESC) AS rn FROM candidates WHERE dt = DATE '2026-06-30')
            WHERE rn = 1 AND (status = 3001 OR web_id = 2)),

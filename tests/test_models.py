@@ -1,5 +1,6 @@
 """What the prediction and selection jobs guarantee, checked on the small tables."""
 
+import threading
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -72,6 +73,19 @@ def test_few_training_rows_take_few_tasks_in_every_pass(spark):
     assert len(tasks) > 8 and tasks[len(tasks) // 2] == 1
 
 
+def test_forests_of_a_search_grow_side_by_side(spark, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), forest_search.fit_forest
+
+    def waiting(*args):
+        both.wait()  # fails unless the other fit begins too
+        return fit(*args)
+
+    monkeypatch.setattr(forest_search, "fit_forest", waiting)
+    table = _training_rows(spark, 2)
+    errors = forest_search.trial_errors(table, table, [{"numTrees": 2, "maxDepth": 3, "minInstancesPerNode": leaf} for leaf in (1, 4)])
+    assert len(errors) == 2 and None not in errors
+
+
 SUBCATEGORY_PRODUCTS = """
 WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY seq DESC) AS rn FROM candidates WHERE dt = DATE '2026-06-30')
            WHERE rn = 1 AND (status = 3001 OR web_id = 2)),

@@ -36,6 +36,17 @@ def lines_of_scopes(lines: DataFrame, scopes: DataFrame) -> DataFrame:
     return valid.join(s, (valid["cid3"] == s["_cid3"]) & valid["dt"].between(s["_start"], s["_end"])).drop("_cid3", "_start", "_end")
 
 
+def lines_of_periods(lines: DataFrame, periods: list[tuple]) -> DataFrame:
+    """Valid lines loaded within any of the inclusive ``(start, end)`` dates.
+
+    Each stands once; ``at`` has a flag for every period that tells whether
+    the line belongs to it.
+    """
+    at = F.array(*[F.col("dt").between(F.lit(start), F.lit(end)) for start, end in periods])
+    within = F.col("dt").between(F.lit(min(p[0] for p in periods)), F.lit(max(p[1] for p in periods)))
+    return lines.filter((F.col("valid") == F.lit(True)) & within).withColumn("at", at).filter(F.array_contains("at", True))
+
+
 def order_day(col: str = "order_ts"):
     """Calendar day of an order timestamp."""
     return F.to_date(F.col(col))

@@ -6,7 +6,7 @@ run together, and each gives what it would give alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import GROUP_COVER_CID1, GROUP_COVER_ID, cover_of
@@ -14,7 +14,8 @@ from shelfwise.operators import catalogue as cat
 from shelfwise.operators import halo as ha
 from shelfwise.operators import orders as od
 from shelfwise.operators import switching as sw
-from shelfwise.plans.jobs import SCOPE_SEP, halo_lines, halo_parts, publish
+from shelfwise.operators.switching_periods import order_switching_by_period
+from shelfwise.plans.jobs import halo_lines, halo_parts, publish
 from shelfwise.plans.run import Run
 
 PAIR_COLUMNS = ["src_sku_id", "dst_sku_id", "flow", "cr", "ci", "final_flow", "switching_prob"]
@@ -91,17 +92,11 @@ def switching_history(spark, tables_dir, months: int = 7) -> DataFrame:
     the pair had no switching then.  Published by month end and category.
     """
     r = Run(spark, tables_dir)
-    ends = F.transform(F.sequence(F.lit(1 - months), F.lit(0)), lambda m: F.last_day(F.add_months(F.lit(r.end), m)))
-    lines = r.table("order_lines")
-    scopes = cat.analysis_window_columns(lines.select("cid3").distinct().select(
-        "cid3", F.explode(ends).alias("end"), F.lit(None).cast("date").alias("start"), F.lit(None).cast("date").alias("as_of")))
-    scopes = scopes.select(F.concat_ws(SCOPE_SEP, "end", "cid3").alias("scope_id"), "cid3", "start", "end")
-    scoped = od.lines_of_scopes(lines, scopes).drop("cid3").withColumnRenamed("scope_id", "cid3")
-    usable = sw.usable_lines(cat.filter_channel(scoped.filter(F.col("order_ts").isNotNull()), r.table("skus"), r.end))
-    part = F.split("cid3", SCOPE_SEP, 2)
-    out = _pairs(sw.order_switching(sw.with_item(usable), None)).withColumn("end_date", part[0].cast("date")).withColumn("cid3", part[1])
-    earlier = Window.partitionBy("cid3", "src_sku_id", "dst_sku_id").orderBy("end_date")
-    follows = F.lag("end_date").over(earlier) == F.last_day(F.add_months("end_date", -1))
-    out = out.withColumn("prob_change", F.when(follows, F.col("switching_prob") - F.lag("switching_prob").over(earlier)))
-    out = out.withColumn("start_date", F.add_months(F.date_add("end_date", 1), -12))
+    periods = [cat.analysis_window(as_of=cat.months_after(r.end, m)) for m in range(2 - months, 2)]
+    lines = od.lines_of_periods(r.table("order_lines"), periods)
+    usable = sw.usable_lines(cat.filter_channel(lines.filter(F.col("order_ts").isNotNull()), r.table("skus"), r.end))
+    out = order_switching_by_period(sw.with_item(usable), months).withColumnsRenamed(
+        {"src_item_id": "src_sku_id", "dst_item_id": "dst_sku_id", "raw_flow": "flow"})
+    start, end = (F.element_at(F.array(*[F.lit(p[k]) for p in periods]), F.col("period") + 1) for k in (0, 1))
+    out = out.withColumn("start_date", start).withColumn("end_date", end).drop("period")
     return publish(out, spark, "switching_history", tables_dir, ["end_date", "cid3"], ["end_date", "start_date", "cid3", *PAIR_COLUMNS, "prob_change"])

@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import END, START, frame, line, sku
 from shelfwise.operators import orders as od
 from shelfwise.operators import switching as sw
+from shelfwise.operators import switching_periods
+from shelfwise.operators.switching_periods import order_switching_by_period
 from shelfwise.plans import scopes
 
 DAY = dt.date(2025, 8, 1)
@@ -57,3 +60,35 @@ def test_scope_table_is_published_beside_the_matrix(spark, data_root):
         job_folder(spark, "merged_category_scopes", root))
     assert matrix.join(table, ["cid1", "cid2"], "left_anti").count() == 0
     assert table.filter(F.col("item_type") != "sku").count() == 0
+
+
+def test_periods_together_equal_each_alone(spark):
+    """Made-up lines, some of which were loaded weeks after their order, so that a basket differs between periods."""
+    lines = frame(spark, "order_lines", [
+        line(u, 100 * u + d, 1 + (u * d + k) % 4, DAY + dt.timedelta(days=d * 9), 10.0 + d + k, cid3=f"c{u % 2}",
+             dt_=DAY + dt.timedelta(days=d * 9 + (25 if (u + d + k) % 5 == 0 else 0)))
+        for u in range(8) for d in range(9) for k in range(2)])
+    periods = [(DAY, DAY + dt.timedelta(days=40)), (DAY + dt.timedelta(days=20), DAY + dt.timedelta(days=70)), (START, END)]
+    usable = sw.with_item(sw.usable_lines(od.lines_of_periods(lines, periods)))
+    measures = ["raw_flow", "cr", "ci", "final_flow", "switching_prob"]
+    found = {}
+    for r in order_switching_by_period(usable, len(periods)).collect():
+        found.setdefault(r["period"], {})[r["cid3"], r["src_item_id"], r["dst_item_id"]] = r
+    for i, (start, end) in enumerate(periods):
+        alone = sw.order_switching(sw.with_item(sw.usable_lines(od.valid_order_lines(lines, start, end))), start).collect()
+        assert len(alone) == len(found[i]) > 0
+        for r in alone:
+            pair = r["cid3"], r["src_item_id"], r["dst_item_id"]
+            assert [found[i][pair][m] for m in measures] == pytest.approx([r[m] for m in measures])
+            before = found[i - 1].get(pair) if i else None
+            change = found[i][pair]["prob_change"]
+            assert change is None if before is None else change == pytest.approx(r["switching_prob"] - before["switching_prob"])
+
+
+def test_history_repeats_neither_lines_nor_baskets(spark, tmp_path, monkeypatch):
+    lines = [line(u, 10 * u + d, 1, dt.date(2025, 9, 1) + dt.timedelta(days=d), 10.0) for u in range(5) for d in range(4)]
+    stored = []
+    for module in (sw, switching_periods):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(df.count()) or df)
+    found = scopes.switching_history(spark, write_tables(tmp_path, spark, lines))
+    assert found.count() == 7 and stored == [len(lines)]

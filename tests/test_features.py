@@ -41,6 +41,13 @@ def test_imputation_mode_and_placeholders(spark):
     assert out[(1, "尺")] == ("L", False)
 
 
+def test_imputation_takes_the_greatest_of_several_values(spark):
+    rows = [dict(sku_id=1, attr_name="色", attr_value=v, web_id=0, seq=i) for i, v in enumerate(["blue", "red", None, "green"])]
+    cats = spark.createDataFrame([(1, "c1"), (2, "c2")], "sku_id long, cid3 string")
+    out = fe.impute_attributes(frame(spark, "sku_attributes", rows), cats).collect()
+    assert [tuple(r) for r in out] == [("c1", 1, "色", "red", False)]
+
+
 def test_observed_profit_rate_is_mean_of_ratios(spark):
     day = dt.date(2026, 1, 1)
     rows = [dict(sku_id=1, cid3="c", cid3_name="n", dt=day, gmv=g, net_profit=p, purchase_cost=0.0,

@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 
 from shelfwise.sources.delimited import parse_dirty_lines, read_delimited, write_delimited
 from shelfwise.sources.partitions import publish_partitions, read_published
+from shelfwise.sources.storage import materialize
 
 SCHEMA = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.LongType()),
                        T.StructField("x", T.DoubleType())])
@@ -94,3 +95,10 @@ def test_partitions_of_earlier_runs_do_not_come_back(spark):
     assert publish(first, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).count() == 2
     moved = spark.createDataFrame([("a", 2)], "cid3 string, sku_id int")
     assert publish(moved, spark, "stale", "x", ["cid3"], ["cid3", "sku_id"]).collect() == [("a", 2)]
+
+
+def test_steps_read_only_their_columns_of_stored_rows(spark):
+    stored = materialize(spark.range(10).selectExpr("id", "id * 2 AS twice"))
+    twice = stored.select("twice")
+    assert "ReadSchema: struct<twice:bigint>" in twice._jdf.queryExecution().toString()
+    assert sorted(r[0] for r in twice.collect()) == list(range(0, 20, 2))

@@ -129,3 +129,11 @@ def test_multi_scope_run_equals_single_scope_runs(spark, data_root):
         got = sorted((x["src_item_id"], x["dst_item_id"], round(x["switching_prob"], 9))
                      for x in multi.filter((F.col("cid3") == cid3) & (F.col("value") == value)).collect())
         assert got == want
+
+
+def test_an_item_of_several_orders_of_a_day_is_one_entry(spark):
+    day = dt.date(2026, 1, 5)
+    lines = sw.with_item(frame(spark, "order_lines", [line(1, 10, 7, day, 1.1), line(1, 11, 7, day, 2.2), line(1, 11, 8, day, 4.0)]))
+    basket = sw.basket_table(lines).first()
+    assert sorted(tuple(i) for i in basket["items"]) == [(7, 3.3), (8, 4.0)]
+    assert sorted(basket["parents"]) == [10, 11] and basket["basket_gross"] == 7.3
